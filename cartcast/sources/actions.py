@@ -88,17 +88,17 @@ def read_action_export(spark: SparkSession, path: str, source: str, fmt: str = "
     `invalid_user_id` (true when a present id is not a whole number).
     """
     if fmt == "csv":
-        schema = T.StructType(
-            [
-                T.StructField("user_id", T.StringType()),
-                T.StructField("sku_id", T.LongType()),
-                T.StructField("time", T.TimestampNTZType()),
-                T.StructField("type", T.IntegerType()),
-                T.StructField("cate", T.IntegerType()),
-            ]
-        )
-        # enforceSchema=False binds the declared columns to the header by name
-        # and fails on a header that does not match, instead of binding by position.
+        # CSV binds by position, so the explicit schema is laid out in the
+        # header's order; enforceSchema=False makes Spark verify the header.
+        declared = {
+            "user_id": T.StringType(), "sku_id": T.LongType(), "time": T.TimestampNTZType(),
+            "type": T.IntegerType(), "cate": T.IntegerType(),
+        }
+        header = spark.read.option("header", True).csv(path).columns
+        missing = [c for c in ACTION_COLUMNS if c not in header]
+        if missing:
+            raise SchemaMismatchError(f"{source}: missing columns {missing}")
+        schema = T.StructType([T.StructField(c, declared.get(c, T.StringType())) for c in header])
         raw = spark.read.schema(schema).options(header=True, enforceSchema=False).csv(path)
     else:
         schema = validate_action_schema(spark.read.format(fmt).load(path).schema, source)
@@ -122,13 +122,13 @@ def read_action_exports(spark: SparkSession, paths: Mapping[str, str], fmt: str
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _valid(df: DataFrame) -> Column:
+def _valid() -> Column:
     return F.col("user_id").isNotNull() & F.col("time").isNotNull()
 
 
 def clean_rows(exports: DataFrame) -> DataFrame:
     """Rows that can be placed in a window: a whole-number user id and a time."""
-    return exports.where(_valid(exports)).select(*ACTION_COLUMNS)
+    return exports.where(_valid()).select(*ACTION_COLUMNS)
 
 
 def quarantined_rows(exports: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def quarantined_rows(exports: DataFrame) -> DataFrame:
         .when(F.col("user_id").isNull(), F.lit("missing user_id"))
         .otherwise(F.lit("missing time"))
     )
-    return exports.where(~_valid(exports)).select(*ACTION_COLUMNS, "source", reason.alias("reason"))
+    return exports.where(~_valid()).select(*ACTION_COLUMNS, "source", reason.alias("reason"))
 
 
 def load_action_log(spark: SparkSession, data_dir: str, names: Sequence[str] = ACTION_EXPORTS) -> DataFrame:
