@@ -45,8 +45,7 @@ from cartcast.config import (
     lifetime_feature_names,
     require_midnight,
 )
-from cartcast.functions.ratios import conversion_ratio
-from cartcast.functions.time import day, hours_between, ts
+from cartcast.functions.time import day, ts
 
 GRAIN_DAY, GRAIN_HOUR, GRAIN_ITEM = 0, 1, 2
 # Item-window key of the lifetime window; day windows use their length in days.
@@ -92,8 +91,20 @@ def _item_windows(cfg: Config, blocks: Blocks) -> list[int]:
     return windows
 
 
+# A grain key packs the grain kind into its two low bits: key = kind + 4 * k, where k
+# is the epoch day (day grain), the hour of day (hour grain), or sku_id * 64 +
+# item window (item grain).  One primitive key keeps the explode and the hash
+# aggregation on fixed-width values.
+_KIND_BITS = 4
+_WINDOW_BITS = 64
+
+
 def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks: Blocks = ALL_BLOCKS) -> DataFrame:
-    """Level 1: the per-grain aggregates of every event in the scanned range."""
+    """Level 1: the per-grain aggregates of every event in the scanned range.
+
+    Returns user_id, the grain kind `g`, its decoded keys (`k_day`, `k_hour`,
+    `k_win`) and the grain's aggregates.
+    """
     require_midnight(cutoff)
     lo, hi = scan_bounds(cutoff, cfg, blocks)
     src = log
@@ -104,32 +115,25 @@ def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks:
 
     scope = _c("cate") == F.lit(cfg.scope_category)
     before_cutoff = _c("time") < ts(cutoff)
-    null_date = F.lit(None).cast("date")
-    null_int = F.lit(None).cast("int")
-    null_long = F.lit(None).cast("bigint")
 
-    def key(grain: int, d: Column, h: Column, sku: Column, w: Column) -> Column:
-        return F.struct(
-            F.lit(grain).alias("g"), d.alias("k_day"), h.alias("k_hour"), sku.alias("k_sku"), w.alias("k_win")
-        )
+    def key(kind: int, k: Column) -> Column:
+        return F.lit(kind).cast("bigint") + F.lit(_KIND_BITS).cast("bigint") * k.cast("bigint")
 
-    day_key = key(GRAIN_DAY, F.to_date("time"), null_int, null_long, null_int)
-    optional: list[tuple[Column, Column]] = []
+    keys = [key(GRAIN_DAY, F.unix_date(F.to_date("time")))]
     if blocks.hour_windows or blocks.day_windows:
         last_day = scope & before_cutoff & (_c("time") >= ts(cutoff - timedelta(days=1)))
-        optional.append((last_day, key(GRAIN_HOUR, null_date, F.hour("time"), null_long, null_int)))
+        keys.append(F.when(last_day, key(GRAIN_HOUR, F.hour("time"))))
     has_item = scope & before_cutoff & _c("sku_id").isNotNull()
     for w in _item_windows(cfg, blocks):
         start = cfg.history_start if w == LIFETIME else cutoff - timedelta(days=w)
         cond = has_item & (_c("time") >= ts(start))
-        optional.append((cond, key(GRAIN_ITEM, null_date, null_int, _c("sku_id"), F.lit(w))))
+        keys.append(F.when(cond, key(GRAIN_ITEM, _c("sku_id") * F.lit(_WINDOW_BITS) + F.lit(w))))
 
-    # Array of the grain keys each event feeds; an absent grain is a NULL element
+    # The keys of the grains each event feeds; an absent grain is a NULL element
     # that the filter after the explode drops.
-    keys = F.array(day_key, *[F.when(cond, k) for cond, k in optional])
     exploded = src.select(
-        "user_id", "time", "type", scope.alias("scope"), F.explode(keys).alias("k")
-    ).where(_c("k").isNotNull())
+        "user_id", "time", "type", scope.alias("scope"), F.explode(F.array(*keys)).alias("gk")
+    ).where(_c("gk").isNotNull())
 
     is_buy = _c("type") == F.lit(cfg.purchase_type)
     sc = _c("scope")
@@ -141,141 +145,167 @@ def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks:
         F.max(F.when(sc & is_buy, _c("time"))).alias("sc_buy_last"),
         F.max("time").alias("all_last"),
     ]
-    return exploded.groupBy("user_id", "k.g", "k.k_day", "k.k_hour", "k.k_sku", "k.k_win").agg(*aggs)
+    grains = exploded.groupBy("user_id", "gk").agg(*aggs)
+    kind = F.pmod(_c("gk"), F.lit(_KIND_BITS))
+    k = F.floor(_c("gk") / F.lit(_KIND_BITS)).cast("bigint")
+    return grains.select(
+        "user_id",
+        kind.cast("int").alias("g"),
+        F.when(kind == GRAIN_DAY, F.date_from_unix_date(k.cast("int"))).alias("k_day"),
+        F.when(kind == GRAIN_HOUR, k.cast("int")).alias("k_hour"),
+        F.when(kind == GRAIN_ITEM, F.pmod(k, F.lit(_WINDOW_BITS)).cast("int")).alias("k_win"),
+        *[c for c in grains.columns if c not in ("user_id", "gk")],
+    )
 
 
-def _user_aggregates(cutoff: datetime, cfg: Config, blocks: Blocks) -> list[Column]:
-    """Level 2 aggregates over the grain rows of one user."""
-    t_day = cutoff.date()
-    g, k_day, k_hour, k_win = _c("g"), _c("k_day"), _c("k_hour"), _c("k_win")
-    is_day = g == GRAIN_DAY
-    is_hour = g == GRAIN_HOUR
-    sc_tot = sum((_c(f"sc_{t}") for t in cfg.action_types), F.lit(0))
-    buy = _c(f"sc_{cfg.purchase_type}")
+def _d(value) -> str:
+    return f"DATE'{value.isoformat()}'"
+
 
-    def days_back(n: int) -> Column:
-        return is_day & (k_day >= F.lit(t_day - timedelta(days=n))) & (k_day < F.lit(t_day))
+def _t(value: datetime) -> str:
+    return f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S}'"
 
-    aggs: list[Column] = []
-    pop = days_back(cfg.population_days)
-    aggs.append((F.count_if(pop & (sc_tot > 0)) > 0).alias("in_population"))
 
+def _user_aggregates(cutoff: datetime, cfg: Config, blocks: Blocks) -> dict[int, list[tuple[str, str]]]:
+    """Level 2 aggregates over the grain rows of one user, as (name, SQL) pairs per grain kind.
+
+    A window is a range condition on the grain key; the aggregates are plain
+    SQL expressions so that the whole level is declared in one parse per
+    aggregate.
+    """
+    t_day = cutoff.date()
+    is_day, is_hour = f"g = {GRAIN_DAY}", f"g = {GRAIN_HOUR}"
+    sc_tot = "(" + " + ".join(f"sc_{t}" for t in cfg.action_types) + ")"
+    buy = f"sc_{cfg.purchase_type}"
+
+    def days_back(n: int) -> str:
+        return f"({is_day} AND k_day >= {_d(t_day - timedelta(days=n))} AND k_day < {_d(t_day)})"
+
+    aggs: list[tuple[str, str]] = [
+        ("in_population", f"count_if({days_back(cfg.population_days)} AND {sc_tot} > 0) > 0")
+    ]
+    hour_aggs: list[tuple[str, str]] = []
+    item_aggs: list[tuple[str, str]] = []
     if blocks.label:
-        horizon = is_day & (k_day >= F.lit(t_day)) & (k_day < F.lit(t_day + timedelta(days=cfg.horizon_days)))
-        aggs.append(F.max(F.when(horizon & (buy > 0), F.lit(1)).otherwise(F.lit(0))).alias("label"))
+        end = _d(t_day + timedelta(days=cfg.horizon_days))
+        aggs.append(("label", f"max(CASE WHEN {is_day} AND k_day >= {_d(t_day)} AND k_day < {end} AND {buy} > 0 THEN 1 ELSE 0 END)"))
 
     if blocks.day_windows:
         for n in sorted(cfg.day_windows):
             cond = days_back(n)
-            aggs += [F.sum(F.when(cond, _c(f"sc_{t}"))).alias(f"d{n}_a{t}") for t in cfg.action_types]
-            aggs.append(F.count_if(cond & (sc_tot > 0)).alias(f"d{n}_days"))
-            aggs.append(F.count_if(cond & (buy > 0)).alias(f"d{n}_buydays"))
-        aggs.append(F.count_if(is_hour).alias("d1_hours"))
+            aggs += [(f"d{n}_a{t}", f"sum(CASE WHEN {cond} THEN sc_{t} END)") for t in cfg.action_types]
+            aggs.append((f"d{n}_days", f"count_if({cond} AND {sc_tot} > 0)"))
+            aggs.append((f"d{n}_buydays", f"count_if({cond} AND {buy} > 0)"))
+        hour_aggs.append(("d1_hours", f"count_if({is_hour})"))
     if blocks.hour_windows:
         for n in sorted(cfg.hour_windows):
-            cond = is_hour & (k_hour >= F.lit(24 - n))
-            aggs += [F.sum(F.when(cond, _c(f"sc_{t}"))).alias(f"h{n}_a{t}") for t in cfg.action_types]
-            aggs.append(F.count_if(cond).alias(f"h{n}_hours"))
+            cond = f"({is_hour} AND k_hour >= {24 - n})"
+            hour_aggs += [(f"h{n}_a{t}", f"sum(CASE WHEN {cond} THEN sc_{t} END)") for t in cfg.action_types]
+            hour_aggs.append((f"h{n}_hours", f"count_if({cond})"))
 
-    if blocks.lifetime or blocks.all_category:
-        life = is_day & (k_day >= F.lit(cfg.history_start.date())) & (k_day < F.lit(t_day))
+    life = f"({is_day} AND k_day >= {_d(cfg.history_start.date())} AND k_day < {_d(t_day)})"
     if blocks.lifetime:
-        aggs += [F.sum(F.when(life, _c(f"sc_{t}"))).alias(f"life_a{t}") for t in cfg.action_types]
-        aggs.append(F.count_if(life & (sc_tot > 0)).alias("life_days"))
-        aggs.append(F.count_if(life & (buy > 0)).alias("life_buydays"))
-        aggs.append(F.max(F.when(life, _c("sc_last"))).alias("life_last"))
-        aggs.append(F.max(F.when(life, _c("sc_buy_last"))).alias("life_buy_last"))
+        aggs += [(f"life_a{t}", f"sum(CASE WHEN {life} THEN sc_{t} END)") for t in cfg.action_types]
+        aggs += [
+            ("life_days", f"count_if({life} AND {sc_tot} > 0)"),
+            ("life_buydays", f"count_if({life} AND {buy} > 0)"),
+            ("life_last", f"max(CASE WHEN {life} THEN sc_last END)"),
+            ("life_buy_last", f"max(CASE WHEN {life} THEN sc_buy_last END)"),
+        ]
     if blocks.all_category:
-        aggs.append(F.count_if(life).alias("all_days"))
-        aggs.append(F.count_if(life & (_c("all_buy") > 0)).alias("all_buydays"))
-        aggs.append(F.max(F.when(life, _c("all_last"))).alias("all_last"))
+        aggs += [
+            ("all_days", f"count_if({life})"),
+            ("all_buydays", f"count_if({life} AND all_buy > 0)"),
+            ("all_last", f"max(CASE WHEN {life} THEN all_last END)"),
+        ]
 
     for w in _item_windows(cfg, blocks):
-        cond = (g == GRAIN_ITEM) & (k_win == F.lit(w))
+        cond = f"(g = {GRAIN_ITEM} AND k_win = {w})"
         if w == 1:
-            aggs.append(F.count_if(cond).alias("i1_items"))
+            item_aggs.append(("i1_items", f"count_if({cond})"))
             continue
         for m in item_measures(cfg):
-            v = F.when(cond, _c("all_n") if m == "sum" else _c(f"sc_{m}"))
-            aggs += [
-                F.avg(v).alias(f"i{w}_{m}_avg"),
-                F.max(v).alias(f"i{w}_{m}_max"),
-                F.min(v).alias(f"i{w}_{m}_min"),
-                F.var_samp(v).alias(f"i{w}_{m}_var"),
-            ]
-    return aggs
-
-
-def _stat_pairs(w: int, prefix: str, cfg: Config) -> list[tuple[str, Column]]:
-    return [
-        (f"{prefix}{m}_{s}", _c(f"i{w}_{m}_{s}"))
-        for s in ("avg", "max", "min", "var")
-        for m in item_measures(cfg)
-    ]
+            v = f"CASE WHEN {cond} THEN {'all_n' if m == 'sum' else f'sc_{m}'} END"
+            item_aggs += [(f"i{w}_{m}_{s}", f"{fn}({v})") for s, fn in _STAT_FUNCTIONS]
+    return {GRAIN_DAY: aggs, GRAIN_HOUR: hour_aggs, GRAIN_ITEM: item_aggs}
+
+
+_STAT_FUNCTIONS = (("avg", "avg"), ("max", "max"), ("min", "min"), ("var", "var_samp"))
+
+
+def _stat_pairs(w: int, prefix: str, cfg: Config) -> list[tuple[str, str]]:
+    return [(f"{prefix}{m}_{s}", f"i{w}_{m}_{s}") for s, _ in _STAT_FUNCTIONS for m in item_measures(cfg)]
 
 
-def _masked(active: Column, pairs: list[tuple[str, Column]]) -> list[Column]:
+def _masked(active: str, pairs: list[tuple[str, str]]) -> list[str]:
     """A block's columns, NULL throughout for a user without an event in its window."""
-    return [F.when(active, expr).alias(name) for name, expr in pairs]
+    return [f"CASE WHEN {active} THEN {expr} END AS `{name}`" for name, expr in pairs]
 
 
-def day_block_columns(cfg: Config = DEFAULT) -> list[Column]:
+def _hours_to(col: str, cutoff: datetime) -> str:
+    """Whole hours, rounded down, from `col` to the cutoff."""
+    return f"timestampdiff(HOUR, {col}, {_t(cutoff)})"
+
+
+def _ratio(purchases: str, actions: str) -> str:
+    """Purchases per action: +Infinity over zero actions with purchases, NULL for 0 / 0."""
+    return (
+        f"CASE WHEN {actions} > 0 THEN CAST({purchases} AS DOUBLE) / {actions} "
+        f"WHEN {actions} = 0 AND {purchases} > 0 THEN CAST('Infinity' AS DOUBLE) END"
+    )
+
+
+def day_block_columns(cfg: Config = DEFAULT) -> list[str]:
     """`{n}_day_user_{column}` for every day window."""
-    cols: list[Column] = []
+    cols: list[str] = []
     for n in sorted(cfg.day_windows):
         p = f"{n}_day_user_"
-        pairs = [(f"{p}action_{t}", _c(f"d{n}_a{t}")) for t in cfg.action_types]
+        pairs = [(f"{p}action_{t}", f"d{n}_a{t}") for t in cfg.action_types]
         if n == 1:
-            pairs += [
-                (f"{p}active_hours", _c("d1_hours")),
-                (f"{p}product_nums", F.nullif(_c("i1_items"), F.lit(0))),
-            ]
+            pairs += [(f"{p}active_hours", "d1_hours"), (f"{p}product_nums", "nullif(i1_items, 0)")]
         else:
             if n in cfg.detailed_day_windows:
                 pairs += _stat_pairs(n, f"{p}action_", cfg)
-            pairs += [
-                (f"{p}active_days", _c(f"d{n}_days")),
-                (f"{p}buy_days", F.nullif(_c(f"d{n}_buydays"), F.lit(0))),
-            ]
-        cols += _masked(_c(f"d{n}_days") > 0, pairs)
+            pairs += [(f"{p}active_days", f"d{n}_days"), (f"{p}buy_days", f"nullif(d{n}_buydays, 0)")]
+        cols += _masked(f"d{n}_days > 0", pairs)
     return cols
 
 
-def hour_block_columns(cfg: Config = DEFAULT) -> list[Column]:
+def hour_block_columns(cfg: Config = DEFAULT) -> list[str]:
     """`{n}_h_user_{column}` for every hour window."""
-    cols: list[Column] = []
+    cols: list[str] = []
     for n in sorted(cfg.hour_windows):
         p = f"{n}_h_user_"
-        pairs = [(f"{p}action_{t}", _c(f"h{n}_a{t}")) for t in cfg.action_types]
-        pairs.append((f"{p}active_hours", _c(f"h{n}_hours")))
-        cols += _masked(_c(f"h{n}_hours") > 0, pairs)
+        pairs = [(f"{p}action_{t}", f"h{n}_a{t}") for t in cfg.action_types]
+        pairs.append((f"{p}active_hours", f"h{n}_hours"))
+        cols += _masked(f"h{n}_hours > 0", pairs)
     return cols
 
 
-def lifetime_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[Column]:
+def lifetime_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[str]:
     """The 42 in-scope history features over [history start, T)."""
-    buys = _c(f"life_a{cfg.purchase_type}")
-    pairs = [(f"user_action_{t}", _c(f"life_a{t}")) for t in cfg.action_types]
-    pairs += [(f"user_action_{t}_ratio", conversion_ratio(buys, _c(f"life_a{t}"))) for t in cfg.ratio_types]
+    buys = f"life_a{cfg.purchase_type}"
+    pairs = [(f"user_action_{t}", f"life_a{t}") for t in cfg.action_types]
+    pairs += [(f"user_action_{t}_ratio", _ratio(buys, f"life_a{t}")) for t in cfg.ratio_types]
     pairs += [
-        ("user_active_days", _c("life_days")),
-        ("user_buy_days", F.nullif(_c("life_buydays"), F.lit(0))),
-        ("user_active_last", hours_between("life_last", cutoff)),
-        ("user_buy_last", hours_between("life_buy_last", cutoff)),
+        ("user_active_days", "life_days"),
+        ("user_buy_days", "nullif(life_buydays, 0)"),
+        ("user_active_last", _hours_to("life_last", cutoff)),
+        ("user_buy_last", _hours_to("life_buy_last", cutoff)),
     ]
     pairs += _stat_pairs(LIFETIME, "user_action_", cfg)
     assert [n for n, _ in pairs] == lifetime_feature_names(cfg)
-    return _masked(_c("life_days") > 0, pairs)
+    return _masked("life_days > 0", pairs)
 
 
-def all_category_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[Column]:
+def all_category_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[str]:
     """Active days, buy days and recency over every category of history."""
     pairs = [
-        (ALL_CATEGORY_FEATURES[0], _c("all_days")),
-        (ALL_CATEGORY_FEATURES[1], F.nullif(_c("all_buydays"), F.lit(0))),
-        (ALL_CATEGORY_FEATURES[2], hours_between("all_last", cutoff)),
+        (ALL_CATEGORY_FEATURES[0], "all_days"),
+        (ALL_CATEGORY_FEATURES[1], "nullif(all_buydays, 0)"),
+        (ALL_CATEGORY_FEATURES[2], _hours_to("all_last", cutoff)),
     ]
-    return _masked(_c("all_days") > 0, pairs)
+    return _masked("all_days > 0", pairs)
 
 
 def user_features(
@@ -291,10 +321,13 @@ def user_features(
     cutoff, 0 or 1) when `blocks.label` is set.
     """
     grains = grain_rows(log, cutoff, cfg, blocks)
-    per_user = grains.groupBy("user_id").agg(*_user_aggregates(cutoff, cfg, blocks))
-    cols: list[Column] = [_c("user_id"), _c("in_population")]
-    if blocks.label:
-        cols.append(_c("label").cast("int").alias("label"))
+    # One aggregation over all grain kinds: splitting it per kind would let the
+    # optimizer push each kind's filter below level 1 and rescan the log once
+    # per kind.  Its output is wider than Spark's default whole-stage codegen
+    # limit; see `cartcast.session.RECOMMENDED_SETTINGS`.
+    pairs = [p for kind_pairs in _user_aggregates(cutoff, cfg, blocks).values() for p in kind_pairs]
+    per_user = grains.groupBy("user_id").agg(*[F.expr(f"{expr} AS `{name}`") for name, expr in pairs])
+    cols = ["user_id", "in_population"] + (["CAST(label AS INT) AS label"] if blocks.label else [])
     if blocks.day_windows:
         cols += day_block_columns(cfg)
     if blocks.hour_windows:
@@ -303,4 +336,4 @@ def user_features(
         cols += lifetime_block_columns(cutoff, cfg)
     if blocks.all_category:
         cols += all_category_block_columns(cutoff, cfg)
-    return per_user.select(*cols)
+    return per_user.selectExpr(*cols)
