@@ -5,10 +5,10 @@ two aggregations, instead of one scan and one grouping per window:
 
 1. Every event is expanded into the grains it feeds, then aggregated per grain:
 
-   * day grain ``(user, day)`` over every category, from the earliest window
-     start to T (or T + horizon for labels): in-scope counts per type, total and
-     purchase counts, and the latest in-scope, in-scope purchase and overall
-     times;
+   * day grain ``(user, days before T)`` over every category, from the
+     earliest window start to T (or T + horizon for labels): in-scope counts per
+     type, total and purchase counts, and the whole hours to T of the latest
+     in-scope, in-scope purchase and overall events;
    * hour grain ``(user, hour of day)`` for in-scope events of the last day;
    * item grain ``(user, item, window)`` for in-scope events with an item, one
      copy per item window that contains the event (lifetime and the detailed
@@ -16,6 +16,8 @@ two aggregations, instead of one scan and one grouping per window:
 
 2. One aggregation per user turns the grain rows into every block with
    conditional aggregates (a window is a range condition on the grain key).
+   Keys are relative to T, so this level's generated code is the same for
+   every cutoff.
 
 Both aggregations combine on the map side first, so a user with a huge share of
 the events (a crawler) is reduced inside each scan task and never lands on one
@@ -102,8 +104,9 @@ _WINDOW_BITS = 64
 def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks: Blocks = ALL_BLOCKS) -> DataFrame:
     """Level 1: the per-grain aggregates of every event in the scanned range.
 
-    Returns user_id, the grain kind `g`, its decoded keys (`k_day`, `k_hour`,
-    `k_win`) and the grain's aggregates.
+    Returns user_id, the grain kind `g`, its decoded keys (`k_days`, days
+    before the cutoff; `k_hour`; `k_win`) and the grain's aggregates.  Only
+    this level depends on the cutoff's value.
     """
     require_midnight(cutoff)
     lo, hi = scan_bounds(cutoff, cfg, blocks)
@@ -119,7 +122,9 @@ def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks:
     def key(kind: int, k: Column) -> Column:
         return F.lit(kind).cast("bigint") + F.lit(_KIND_BITS).cast("bigint") * k.cast("bigint")
 
-    keys = [key(GRAIN_DAY, F.unix_date(F.to_date("time")))]
+    # Day keys count days before the cutoff (1 is the last day, <= 0 the label
+    # horizon), so everything after level 1 is the same for every cutoff.
+    keys = [key(GRAIN_DAY, F.datediff(day(cutoff), F.to_date("time")))]
     if blocks.hour_windows or blocks.day_windows:
         last_day = scope & before_cutoff & (_c("time") >= ts(cutoff - timedelta(days=1)))
         keys.append(F.when(last_day, key(GRAIN_HOUR, F.hour("time"))))
@@ -137,13 +142,17 @@ def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks:
 
     is_buy = _c("type") == F.lit(cfg.purchase_type)
     sc = _c("scope")
+    # Whole hours from an event to the cutoff.  Flooring is monotone, so the
+    # minimum over events is the recency of the latest one.
+    hours = F.timestamp_diff("HOUR", _c("time"), ts(cutoff))
     aggs = [F.count_if(sc & (_c("type") == F.lit(t))).alias(f"sc_{t}") for t in cfg.action_types]
     aggs += [
         F.count(F.lit(1)).alias("all_n"),
         F.count_if(is_buy).alias("all_buy"),
-        F.max(F.when(sc, _c("time"))).alias("sc_last"),
-        F.max(F.when(sc & is_buy, _c("time"))).alias("sc_buy_last"),
-        F.max("time").alias("all_last"),
+        F.min(F.when(sc, hours)).alias("sc_last_h"),
+        F.min(F.when(sc & is_buy, hours)).alias("sc_buy_last_h"),
+        F.min(hours).alias("all_last_h"),
+        F.max(_c("time") >= ts(cfg.history_start)).alias("hist"),
     ]
     grains = exploded.groupBy("user_id", "gk").agg(*aggs)
     kind = F.pmod(_c("gk"), F.lit(_KIND_BITS))
@@ -151,35 +160,26 @@ def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks:
     return grains.select(
         "user_id",
         kind.cast("int").alias("g"),
-        F.when(kind == GRAIN_DAY, F.date_from_unix_date(k.cast("int"))).alias("k_day"),
+        F.when(kind == GRAIN_DAY, k.cast("int")).alias("k_days"),
         F.when(kind == GRAIN_HOUR, k.cast("int")).alias("k_hour"),
         F.when(kind == GRAIN_ITEM, F.pmod(k, F.lit(_WINDOW_BITS)).cast("int")).alias("k_win"),
         *[c for c in grains.columns if c not in ("user_id", "gk")],
     )
 
 
-def _d(value) -> str:
-    return f"DATE'{value.isoformat()}'"
-
-
-def _t(value: datetime) -> str:
-    return f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S}'"
-
-
-def _user_aggregates(cutoff: datetime, cfg: Config, blocks: Blocks) -> dict[int, list[tuple[str, str]]]:
+def _user_aggregates(cfg: Config, blocks: Blocks) -> dict[int, list[tuple[str, str]]]:
     """Level 2 aggregates over the grain rows of one user, as (name, SQL) pairs per grain kind.
 
-    A window is a range condition on the grain key; the aggregates are plain
-    SQL expressions so that the whole level is declared in one parse per
-    aggregate.
+    A window is a range condition on the grain key.  The expressions do not
+    mention the cutoff (day keys are relative to it), so the generated code is
+    the same for every cutoff and is compiled once.
     """
-    t_day = cutoff.date()
     is_day, is_hour = f"g = {GRAIN_DAY}", f"g = {GRAIN_HOUR}"
     sc_tot = "(" + " + ".join(f"sc_{t}" for t in cfg.action_types) + ")"
     buy = f"sc_{cfg.purchase_type}"
 
     def days_back(n: int) -> str:
-        return f"({is_day} AND k_day >= {_d(t_day - timedelta(days=n))} AND k_day < {_d(t_day)})"
+        return f"({is_day} AND k_days BETWEEN 1 AND {n})"
 
     aggs: list[tuple[str, str]] = [
         ("in_population", f"count_if({days_back(cfg.population_days)} AND {sc_tot} > 0) > 0")
@@ -187,8 +187,8 @@ def _user_aggregates(cutoff: datetime, cfg: Config, blocks: Blocks) -> dict[int,
     hour_aggs: list[tuple[str, str]] = []
     item_aggs: list[tuple[str, str]] = []
     if blocks.label:
-        end = _d(t_day + timedelta(days=cfg.horizon_days))
-        aggs.append(("label", f"max(CASE WHEN {is_day} AND k_day >= {_d(t_day)} AND k_day < {end} AND {buy} > 0 THEN 1 ELSE 0 END)"))
+        horizon = f"({is_day} AND k_days <= 0 AND k_days > {-cfg.horizon_days})"
+        aggs.append(("label", f"max(CASE WHEN {horizon} AND {buy} > 0 THEN 1 ELSE 0 END)"))
 
     if blocks.day_windows:
         for n in sorted(cfg.day_windows):
@@ -203,20 +203,20 @@ def _user_aggregates(cutoff: datetime, cfg: Config, blocks: Blocks) -> dict[int,
             hour_aggs += [(f"h{n}_a{t}", f"sum(CASE WHEN {cond} THEN sc_{t} END)") for t in cfg.action_types]
             hour_aggs.append((f"h{n}_hours", f"count_if({cond})"))
 
-    life = f"({is_day} AND k_day >= {_d(cfg.history_start.date())} AND k_day < {_d(t_day)})"
+    life = f"({is_day} AND k_days >= 1 AND hist)"
     if blocks.lifetime:
         aggs += [(f"life_a{t}", f"sum(CASE WHEN {life} THEN sc_{t} END)") for t in cfg.action_types]
         aggs += [
             ("life_days", f"count_if({life} AND {sc_tot} > 0)"),
             ("life_buydays", f"count_if({life} AND {buy} > 0)"),
-            ("life_last", f"max(CASE WHEN {life} THEN sc_last END)"),
-            ("life_buy_last", f"max(CASE WHEN {life} THEN sc_buy_last END)"),
+            ("life_last", f"min(CASE WHEN {life} THEN sc_last_h END)"),
+            ("life_buy_last", f"min(CASE WHEN {life} THEN sc_buy_last_h END)"),
         ]
     if blocks.all_category:
         aggs += [
             ("all_days", f"count_if({life})"),
             ("all_buydays", f"count_if({life} AND all_buy > 0)"),
-            ("all_last", f"max(CASE WHEN {life} THEN all_last END)"),
+            ("all_last", f"min(CASE WHEN {life} THEN all_last_h END)"),
         ]
 
     for w in _item_windows(cfg, blocks):
@@ -242,11 +242,6 @@ def _masked(active: str, pairs: list[tuple[str, str]]) -> list[str]:
     return [f"CASE WHEN {active} THEN {expr} END AS `{name}`" for name, expr in pairs]
 
 
-def _hours_to(col: str, cutoff: datetime) -> str:
-    """Whole hours, rounded down, from `col` to the cutoff."""
-    return f"timestampdiff(HOUR, {col}, {_t(cutoff)})"
-
-
 def _ratio(purchases: str, actions: str) -> str:
     """Purchases per action: +Infinity over zero actions with purchases, NULL for 0 / 0."""
     return (
@@ -290,8 +285,8 @@ def lifetime_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[str]
     pairs += [
         ("user_active_days", "life_days"),
         ("user_buy_days", "nullif(life_buydays, 0)"),
-        ("user_active_last", _hours_to("life_last", cutoff)),
-        ("user_buy_last", _hours_to("life_buy_last", cutoff)),
+        ("user_active_last", "life_last"),
+        ("user_buy_last", "life_buy_last"),
     ]
     pairs += _stat_pairs(LIFETIME, "user_action_", cfg)
     assert [n for n, _ in pairs] == lifetime_feature_names(cfg)
@@ -303,7 +298,7 @@ def all_category_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[
     pairs = [
         (ALL_CATEGORY_FEATURES[0], "all_days"),
         (ALL_CATEGORY_FEATURES[1], "nullif(all_buydays, 0)"),
-        (ALL_CATEGORY_FEATURES[2], _hours_to("all_last", cutoff)),
+        (ALL_CATEGORY_FEATURES[2], "all_last"),
     ]
     return _masked("all_days > 0", pairs)
 
@@ -325,7 +320,7 @@ def user_features(
     # optimizer push each kind's filter below level 1 and rescan the log once
     # per kind.  Its output is wider than Spark's default whole-stage codegen
     # limit; see `cartcast.session.RECOMMENDED_SETTINGS`.
-    pairs = [p for kind_pairs in _user_aggregates(cutoff, cfg, blocks).values() for p in kind_pairs]
+    pairs = [p for kind_pairs in _user_aggregates(cfg, blocks).values() for p in kind_pairs]
     per_user = grains.groupBy("user_id").agg(*[F.expr(f"{expr} AS `{name}`") for name, expr in pairs])
     cols = ["user_id", "in_population"] + (["CAST(label AS INT) AS label"] if blocks.label else [])
     if blocks.day_windows:

@@ -53,7 +53,9 @@ def planted(spark):
     cfg = Config(class_ratio=1.0)
     train = ds.model_table(log, profiles, TRAIN_AT, cfg).cache()
     score = ds.model_table(log, profiles, SCORE_AT, cfg, labelled=False).cache()
-    return log, train, score, cfg
+    yield log, train, score, cfg
+    for df in (log, train, score):
+        df.unpersist()
 
 
 def test_probabilities_are_one_per_user_in_range(planted):

@@ -19,7 +19,9 @@ T = datetime(2016, 4, 11)
 
 @pytest.fixture(scope="module")
 def log(spark, sf_small):
-    return load_action_log(spark, sf_small).cache()
+    cached = load_action_log(spark, sf_small).cache()
+    yield cached
+    cached.unpersist()
 
 
 def _rows(df, key=("user_id",)):
