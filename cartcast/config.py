@@ -177,3 +177,13 @@ def model_feature_names(cfg: Config = DEFAULT) -> list[str]:
         + lifetime_feature_names(cfg)
         + ALL_CATEGORY_FEATURES
     )
+
+
+def feature_type(name: str) -> str:
+    """Spark SQL type of a model feature: means, variances and ratios are doubles,
+    profile indicators ints, and counts, days, hours and recencies bigints."""
+    if name.endswith(("_avg", "_var", "_ratio")):
+        return "double"
+    if name.startswith(("age_", "sex_", "user_lv_cd_")):
+        return "int"
+    return "bigint"

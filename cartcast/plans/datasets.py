@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.config import DEFAULT, Config, model_feature_names
+from cartcast.config import DEFAULT, Config, feature_type, model_feature_names
 from cartcast.functions.encoding import age_code, one_hot
 from cartcast.operators.slices import slice_scope
-from cartcast.plans.features import Blocks, user_features
+from cartcast.plans.features import Blocks, user_features_at
 from cartcast.sources.snapshots import read_snapshot, workspace_dir, write_snapshot
 
 
@@ -62,34 +63,46 @@ def profile_features(profiles: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
-def model_table(
-    log: DataFrame, profiles: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, labelled: bool = True
+def model_tables(
+    log: DataFrame, profiles: DataFrame, cutoffs: Mapping[datetime, bool], cfg: Config = DEFAULT
 ) -> DataFrame:
-    """Population users with the model features in order (and the label when `labelled`).
+    """Model tables of several cutoffs from one scan: `user_id`, `cutoff`, the features in order, `label`.
 
-    All behavioural blocks come from one fused aggregation; the profile block is
-    a left join, so a user without a profile has NULL profile indicators.
+    `cutoffs` maps each cutoff to whether it is labelled (a training cutoff);
+    the label is NULL at the others.  All behavioural blocks come from the
+    fused aggregation; the profile block is a left join by user, so a user
+    without a profile has NULL profile indicators.
     """
-    feats = user_features(log, cutoff, cfg, Blocks(label=labelled)).where(F.col("in_population"))
+    times = list(cutoffs)
+    flags = [bool(cutoffs[t]) for t in times]
+    feats = user_features_at(log, times, cfg, Blocks(label=any(flags)), flags).where("in_population")
     joined = feats.join(profile_features(profiles, cfg), "user_id", "left")
-    cols = ["user_id", *model_feature_names(cfg)] + (["label"] if labelled else [])
-    return joined.select(*[F.col(c) for c in cols])
+    label = "label" if any(flags) else "CAST(NULL AS INT) AS label"
+    return joined.selectExpr("user_id", "cutoff", *[f"`{c}`" for c in model_feature_names(cfg)], label)
+
+
+def model_table(
+    log: DataFrame, profiles: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, labelled: bool = True
+) -> DataFrame:
+    """Population users of one cutoff with the model features in order (and the label when `labelled`)."""
+    table = model_tables(log, profiles, {cutoff: labelled}, cfg).drop("cutoff")
+    return table if labelled else table.drop("label")
 
 
 def named_features(table: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """The table with its features as an ordered array of (name, value) pairs."""
-    pairs = [
-        F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in model_feature_names(cfg)
-    ]
+    pairs = ", ".join(
+        f"named_struct('name', '{n}', 'value', CAST(`{n}` AS DOUBLE))" for n in model_feature_names(cfg)
+    )
     rest = ["label"] if "label" in table.columns else []
-    return table.select("user_id", F.array(*pairs).alias("features"), *rest)
+    return table.selectExpr("user_id", f"array({pairs}) AS features", *rest)
 
 
 def feature_arrays(table: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """The features as one array of doubles, in model order; NULL becomes NaN, +Infinity stays."""
-    values = [F.coalesce(F.col(n).cast("double"), F.lit(float("nan"))) for n in model_feature_names(cfg)]
+    values = ", ".join(f"coalesce(CAST(`{n}` AS DOUBLE), double('NaN'))" for n in model_feature_names(cfg))
     rest = ["label"] if "label" in table.columns else []
-    return table.select("user_id", *rest, F.array(*values).alias("features"))
+    return table.selectExpr("user_id", *rest, f"array({values}) AS features")
 
 
 def table_store(spark: SparkSession, data_dir: str, kind: str) -> str:
@@ -98,12 +111,36 @@ def table_store(spark: SparkSession, data_dir: str, kind: str) -> str:
     return workspace_dir(spark, "cartcast", key, kind)
 
 
-def store_model_table(spark: SparkSession, table: DataFrame, path: str, cutoff: datetime) -> DataFrame:
-    """Store a model table under its cutoff (replacing only that cutoff) and reload it.
+def model_table_schema(cfg: Config = DEFAULT) -> str:
+    """Schema of the model-table store, partition columns last; reading with it skips inference."""
+    cols = ["user_id bigint"] + [f"`{n}` {feature_type(n)}" for n in model_feature_names(cfg)]
+    return ", ".join(cols + ["label int", "role string", "cutoff date"])
+
+
+def store_model_tables(spark: SparkSession, tables: DataFrame, path: str) -> None:
+    """Store model tables by role (training or scoring) and cutoff, replacing only those partitions.
 
-    The reload cuts the lineage of the feature plan, so training reads a table
-    instead of recomputing the features on every pass over the data.
+    One write stores every cutoff of `tables`.  Readers load a cutoff back
+    with `load_model_table`, which cuts the lineage of the feature plan: training
+    then reads a table instead of recomputing the features on every pass.
     """
-    stamp = cutoff.strftime("%Y-%m-%d")
-    write_snapshot(table.withColumn("cutoff", F.lit(stamp)), path, "cutoff")
-    return read_snapshot(spark, path, cutoff=stamp).drop("cutoff")
+    role = F.when(F.col("label").isNotNull(), F.lit("training")).otherwise(F.lit("scoring"))
+    write_snapshot(tables.withColumn("role", role), path, ["role", "cutoff"])
+
+
+def load_model_table(spark: SparkSession, path: str, cutoff: datetime, labelled: bool, cfg: Config = DEFAULT) -> DataFrame:
+    """A stored model table of one cutoff; training tables keep their label."""
+    role = "training" if labelled else "scoring"
+    df = read_snapshot(spark, path, model_table_schema(cfg), role=role, cutoff=cutoff.date())
+    cols = ["user_id", *model_feature_names(cfg)] + (["label"] if labelled else [])
+    return df.select(*[F.col(c) for c in cols])
+
+
+def store_model_table(spark: SparkSession, table: DataFrame, path: str, cutoff: datetime) -> DataFrame:
+    """Store one cutoff's model table (built by `model_table`) and reload it."""
+    labelled = "label" in table.columns
+    full = table.withColumn("cutoff", F.lit(cutoff.date()))
+    if not labelled:
+        full = full.withColumn("label", F.lit(None).cast("int"))
+    store_model_tables(spark, full, path)
+    return load_model_table(spark, path, cutoff, labelled)

@@ -33,7 +33,8 @@ touched inside the window.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -93,23 +94,45 @@ def _item_windows(cfg: Config, blocks: Blocks) -> list[int]:
     return windows
 
 
-# A grain key packs the grain kind into its two low bits: key = kind + 4 * k, where k
-# is the epoch day (day grain), the hour of day (hour grain), or sku_id * 64 +
-# item window (item grain).  One primitive key keeps the explode and the hash
-# aggregation on fixed-width values.
-_KIND_BITS = 4
-_WINDOW_BITS = 64
+# A grain key packs three numbers into one bigint: gk = kind + 4 * (c + 8 * k),
+# with kind the grain kind, c the index of the cutoff, and k the grain's own key:
+# days before the cutoff (day grain), the hour of day (hour grain), or
+# sku_id * 64 + item window (item grain).  One primitive key keeps the explode
+# and the hash aggregation on fixed-width values.
+_KIND_SLOTS = 4
+_CUTOFF_SLOTS = 8
+_WINDOW_SLOTS = 64
 
 
-def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks: Blocks = ALL_BLOCKS) -> DataFrame:
+def _cutoff_list(cutoffs: datetime | Sequence[datetime]) -> list[datetime]:
+    out = [cutoffs] if isinstance(cutoffs, datetime) else list(cutoffs)
+    if not 1 <= len(out) <= _CUTOFF_SLOTS:
+        raise ValueError(f"between 1 and {_CUTOFF_SLOTS} cutoffs per plan")
+    if len(set(out)) != len(out):
+        raise ValueError("cutoffs must be distinct")
+    return [require_midnight(t) for t in out]
+
+
+def grain_rows(
+    log: DataFrame,
+    cutoffs: datetime | Sequence[datetime],
+    cfg: Config = DEFAULT,
+    blocks: Blocks = ALL_BLOCKS,
+    labelled: Sequence[bool] | None = None,
+) -> DataFrame:
     """Level 1: the per-grain aggregates of every event in the scanned range.
 
-    Returns user_id, the grain kind `g`, its decoded keys (`k_days`, days
-    before the cutoff; `k_hour`; `k_win`) and the grain's aggregates.  Only
-    this level depends on the cutoff's value.
+    Several cutoffs share one scan: each event feeds the grains of every
+    cutoff whose range holds it.  Returns user_id, the cutoff index `c`, the
+    grain kind `g`, its decoded keys (`k_days`, days before the cutoff;
+    `k_hour`; `k_win`) and the grain's aggregates.  Only this level depends on
+    the cutoffs' values.  `labelled` says per cutoff whether to read its label
+    horizon (default: `blocks.label`).
     """
-    require_midnight(cutoff)
-    lo, hi = scan_bounds(cutoff, cfg, blocks)
+    times = _cutoff_list(cutoffs)
+    flags = list(labelled) if labelled is not None else [blocks.label] * len(times)
+    ranges = [scan_bounds(t, cfg, replace(blocks, label=f)) for t, f in zip(times, flags)]
+    lo, hi = min(r[0] for r in ranges), max(r[1] for r in ranges)
     src = log
     if "event_date" in log.columns:
         # Partition pruning on the date-partitioned log; the time range below is exact.
@@ -117,22 +140,28 @@ def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks:
     src = src.where((_c("time") >= ts(lo)) & (_c("time") < ts(hi)))
 
     scope = _c("cate") == F.lit(cfg.scope_category)
-    before_cutoff = _c("time") < ts(cutoff)
-
-    def key(kind: int, k: Column) -> Column:
-        return F.lit(kind).cast("bigint") + F.lit(_KIND_BITS).cast("bigint") * k.cast("bigint")
-
-    # Day keys count days before the cutoff (1 is the last day, <= 0 the label
-    # horizon), so everything after level 1 is the same for every cutoff.
-    keys = [key(GRAIN_DAY, F.datediff(day(cutoff), F.to_date("time")))]
-    if blocks.hour_windows or blocks.day_windows:
-        last_day = scope & before_cutoff & (_c("time") >= ts(cutoff - timedelta(days=1)))
-        keys.append(F.when(last_day, key(GRAIN_HOUR, F.hour("time"))))
-    has_item = scope & before_cutoff & _c("sku_id").isNotNull()
-    for w in _item_windows(cfg, blocks):
-        start = cfg.history_start if w == LIFETIME else cutoff - timedelta(days=w)
-        cond = has_item & (_c("time") >= ts(start))
-        keys.append(F.when(cond, key(GRAIN_ITEM, _c("sku_id") * F.lit(_WINDOW_BITS) + F.lit(w))))
+    t = _c("time")
+
+    def key(kind: int, c: int, k: Column) -> Column:
+        return F.lit(kind + _KIND_SLOTS * c).cast("bigint") + F.lit(_KIND_SLOTS * _CUTOFF_SLOTS).cast(
+            "bigint"
+        ) * k.cast("bigint")
+
+    keys: list[Column] = []
+    for c, (cutoff, (start, end)) in enumerate(zip(times, ranges)):
+        # Day keys count days before the cutoff (1 is the last day, <= 0 the
+        # label horizon), so everything after level 1 is the same for every cutoff.
+        in_range = (t >= ts(start)) & (t < ts(end))
+        keys.append(F.when(in_range, key(GRAIN_DAY, c, F.datediff(day(cutoff), F.to_date("time")))))
+        before_cutoff = t < ts(cutoff)
+        if blocks.hour_windows or blocks.day_windows:
+            last_day = scope & before_cutoff & (t >= ts(cutoff - timedelta(days=1)))
+            keys.append(F.when(last_day, key(GRAIN_HOUR, c, F.hour("time"))))
+        has_item = scope & before_cutoff & _c("sku_id").isNotNull()
+        for w in _item_windows(cfg, blocks):
+            first = cfg.history_start if w == LIFETIME else cutoff - timedelta(days=w)
+            cond = has_item & (t >= ts(first))
+            keys.append(F.when(cond, key(GRAIN_ITEM, c, _c("sku_id") * F.lit(_WINDOW_SLOTS) + F.lit(w))))
 
     # The keys of the grains each event feeds; an absent grain is a NULL element
     # that the filter after the explode drops.
@@ -140,29 +169,36 @@ def grain_rows(log: DataFrame, cutoff: datetime, cfg: Config = DEFAULT, blocks:
         "user_id", "time", "type", scope.alias("scope"), F.explode(F.array(*keys)).alias("gk")
     ).where(_c("gk").isNotNull())
 
+    cutoff_index = F.pmod(F.floor(_c("gk") / F.lit(_KIND_SLOTS)), F.lit(_CUTOFF_SLOTS))
+    cutoff_time = F.when(cutoff_index == 0, ts(times[0]))
+    for c, cutoff in enumerate(times[1:], start=1):
+        cutoff_time = cutoff_time.when(cutoff_index == c, ts(cutoff))
+
     is_buy = _c("type") == F.lit(cfg.purchase_type)
     sc = _c("scope")
-    # Whole hours from an event to the cutoff.  Flooring is monotone, so the
+    # Whole hours from an event to its cutoff.  Flooring is monotone, so the
     # minimum over events is the recency of the latest one.
-    hours = F.timestamp_diff("HOUR", _c("time"), ts(cutoff))
-    aggs = [F.count_if(sc & (_c("type") == F.lit(t))).alias(f"sc_{t}") for t in cfg.action_types]
+    hours = F.timestamp_diff("HOUR", t, cutoff_time)
+    aggs = [F.count_if(sc & (_c("type") == F.lit(tp))).alias(f"sc_{tp}") for tp in cfg.action_types]
     aggs += [
         F.count(F.lit(1)).alias("all_n"),
         F.count_if(is_buy).alias("all_buy"),
         F.min(F.when(sc, hours)).alias("sc_last_h"),
         F.min(F.when(sc & is_buy, hours)).alias("sc_buy_last_h"),
         F.min(hours).alias("all_last_h"),
-        F.max(_c("time") >= ts(cfg.history_start)).alias("hist"),
+        F.max(t >= ts(cfg.history_start)).alias("hist"),
     ]
     grains = exploded.groupBy("user_id", "gk").agg(*aggs)
-    kind = F.pmod(_c("gk"), F.lit(_KIND_BITS))
-    k = F.floor(_c("gk") / F.lit(_KIND_BITS)).cast("bigint")
+    kind = F.pmod(_c("gk"), F.lit(_KIND_SLOTS))
+    rest = F.floor(_c("gk") / F.lit(_KIND_SLOTS))
+    k = F.floor(rest / F.lit(_CUTOFF_SLOTS)).cast("bigint")
     return grains.select(
         "user_id",
+        F.pmod(rest, F.lit(_CUTOFF_SLOTS)).cast("int").alias("c"),
         kind.cast("int").alias("g"),
         F.when(kind == GRAIN_DAY, k.cast("int")).alias("k_days"),
         F.when(kind == GRAIN_HOUR, k.cast("int")).alias("k_hour"),
-        F.when(kind == GRAIN_ITEM, F.pmod(k, F.lit(_WINDOW_BITS)).cast("int")).alias("k_win"),
+        F.when(kind == GRAIN_ITEM, F.pmod(k, F.lit(_WINDOW_SLOTS)).cast("int")).alias("k_win"),
         *[c for c in grains.columns if c not in ("user_id", "gk")],
     )
 
@@ -277,7 +313,7 @@ def hour_block_columns(cfg: Config = DEFAULT) -> list[str]:
     return cols
 
 
-def lifetime_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[str]:
+def lifetime_block_columns(cfg: Config = DEFAULT) -> list[str]:
     """The 42 in-scope history features over [history start, T)."""
     buys = f"life_a{cfg.purchase_type}"
     pairs = [(f"user_action_{t}", f"life_a{t}") for t in cfg.action_types]
@@ -293,7 +329,7 @@ def lifetime_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[str]
     return _masked("life_days > 0", pairs)
 
 
-def all_category_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[str]:
+def all_category_block_columns(cfg: Config = DEFAULT) -> list[str]:
     """Active days, buy days and recency over every category of history."""
     pairs = [
         (ALL_CATEGORY_FEATURES[0], "all_days"),
@@ -303,32 +339,63 @@ def all_category_block_columns(cutoff: datetime, cfg: Config = DEFAULT) -> list[
     return _masked("all_days > 0", pairs)
 
 
-def user_features(
+def user_features_at(
     log: DataFrame,
-    cutoff: datetime,
+    cutoffs: Sequence[datetime],
     cfg: Config = DEFAULT,
     blocks: Blocks = ALL_BLOCKS,
+    labelled: Sequence[bool] | None = None,
 ) -> DataFrame:
-    """One row per user with any event in the scanned range, and the requested blocks.
+    """One row per user and cutoff, for every user with an event in that cutoff's range.
 
-    Always carries `in_population` (an in-scope event in the `population_days`
-    before the cutoff); `label` (an in-scope purchase in the horizon after the
-    cutoff, 0 or 1) when `blocks.label` is set.
+    All cutoffs come from one scan of the log.  Carries `cutoff` (a date),
+    `in_population` (an in-scope event in the `population_days` before the
+    cutoff), the requested blocks, and `label` (an in-scope purchase in the
+    horizon after the cutoff, 0 or 1) when `blocks.label` is set; the label is
+    NULL for cutoffs that `labelled` marks False.
     """
-    grains = grain_rows(log, cutoff, cfg, blocks)
-    # One aggregation over all grain kinds: splitting it per kind would let the
+    times = _cutoff_list(cutoffs)
+    flags = list(labelled) if labelled is not None else [blocks.label] * len(times)
+    grains = grain_rows(log, times, cfg, blocks, flags)
+    # Level 2 needs all grain rows of a user together.  Those rows are already
+    # aggregated (at most a few per day, hour and touched item, even for the
+    # busiest account), so they are shuffled by user as they are: narrow rows,
+    # and the result stays partitioned by user for the joins that follow.  One
+    # aggregation covers all grain kinds; splitting it per kind would let the
     # optimizer push each kind's filter below level 1 and rescan the log once
     # per kind.  Its output is wider than Spark's default whole-stage codegen
     # limit; see `cartcast.session.RECOMMENDED_SETTINGS`.
     pairs = [p for kind_pairs in _user_aggregates(cfg, blocks).values() for p in kind_pairs]
-    per_user = grains.groupBy("user_id").agg(*[F.expr(f"{expr} AS `{name}`") for name, expr in pairs])
-    cols = ["user_id", "in_population"] + (["CAST(label AS INT) AS label"] if blocks.label else [])
+    per_user = grains.repartition("user_id").groupBy("user_id", "c").agg(
+        *[F.expr(f"{expr} AS `{name}`") for name, expr in pairs]
+    )
+    dates = ", ".join(f"DATE'{t.date().isoformat()}'" for t in times)
+    cols = ["user_id", f"element_at(array({dates}), c + 1) AS cutoff", "in_population"]
+    if blocks.label:
+        labelled_idx = ", ".join(str(i) for i, f in enumerate(flags) if f) or "-1"
+        cols.append(f"CASE WHEN c IN ({labelled_idx}) THEN CAST(label AS INT) END AS label")
     if blocks.day_windows:
         cols += day_block_columns(cfg)
     if blocks.hour_windows:
         cols += hour_block_columns(cfg)
     if blocks.lifetime:
-        cols += lifetime_block_columns(cutoff, cfg)
+        cols += lifetime_block_columns(cfg)
     if blocks.all_category:
-        cols += all_category_block_columns(cutoff, cfg)
+        cols += all_category_block_columns(cfg)
+    # One projection declared as SQL: a single parse instead of one call per column.
     return per_user.selectExpr(*cols)
+
+
+def user_features(
+    log: DataFrame,
+    cutoff: datetime,
+    cfg: Config = DEFAULT,
+    blocks: Blocks = ALL_BLOCKS,
+) -> DataFrame:
+    """One row per user with any event in the scanned range of one cutoff, and the requested blocks.
+
+    Always carries `in_population` (an in-scope event in the `population_days`
+    before the cutoff); `label` (an in-scope purchase in the horizon after the
+    cutoff, 0 or 1) when `blocks.label` is set.
+    """
+    return user_features_at(log, [cutoff], cfg, blocks).drop("cutoff")

@@ -20,23 +20,29 @@ from cartcast.config import DEFAULT, Config, ModelParams
 from cartcast.functions.time import in_window
 from cartcast.operators.selection import f11_score, submission_rows, top_k_users
 from cartcast.operators.slices import slice_scope
-from cartcast.plans.datasets import model_table, purchase_truth, store_model_table
+from cartcast.plans.datasets import load_model_table, model_tables, purchase_truth, store_model_tables
 from cartcast.plans.features import Blocks, user_features
 from cartcast.plans.model import score_users, train_propensity_model
 from cartcast.sources.submission import write_submission
 
 
-def stored_model_table(
+def stored_model_tables(
     spark: SparkSession,
     log: DataFrame,
     profiles: DataFrame,
-    cutoff: datetime,
+    train_cutoff: datetime,
+    score_cutoff: datetime,
     store: str,
     cfg: Config = DEFAULT,
-    labelled: bool = True,
-) -> DataFrame:
-    """Build the model table of a cutoff, store it under that cutoff and return the stored table."""
-    return store_model_table(spark, model_table(log, profiles, cutoff, cfg, labelled), store, cutoff)
+) -> tuple[DataFrame, DataFrame]:
+    """Build the training table of one cutoff and the scoring table of the next in one
+    scan and one write, and return both as stored."""
+    tables = model_tables(log, profiles, {train_cutoff: True, score_cutoff: False}, cfg)
+    store_model_tables(spark, tables, store)
+    return (
+        load_model_table(spark, store, train_cutoff, True, cfg),
+        load_model_table(spark, store, score_cutoff, False, cfg),
+    )
 
 
 def fit_and_score(

@@ -340,22 +340,27 @@ def five_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _stored_table(spark: SparkSession, data_dir: str, cutoff: datetime, labelled: bool) -> DataFrame:
-    kind = "training_tables" if labelled else "scoring_tables"
-    store = ds.table_store(spark, data_dir, kind)
-    return jobs.stored_model_table(
-        spark, _log(spark, data_dir), _profiles(spark, data_dir), cutoff, store, DEFAULT, labelled
-    )
+def _store(spark: SparkSession, data_dir: str) -> str:
+    return ds.table_store(spark, data_dir, "model_tables")
 
 
 def training_table(spark: SparkSession, data_dir: str, cutoff: datetime = T) -> DataFrame:
-    """The stored wide training table of a cutoff."""
-    return _stored_table(spark, data_dir, cutoff, True)
+    """Build, store and reload the wide training table of a cutoff."""
+    table = ds.model_table(_log(spark, data_dir), _profiles(spark, data_dir), cutoff)
+    return ds.store_model_table(spark, table, _store(spark, data_dir), cutoff)
 
 
 def scoring_table(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF) -> DataFrame:
-    """The stored wide scoring table of a cutoff."""
-    return _stored_table(spark, data_dir, cutoff, False)
+    """Build, store and reload the wide scoring table of a cutoff."""
+    table = ds.model_table(_log(spark, data_dir), _profiles(spark, data_dir), cutoff, labelled=False)
+    return ds.store_model_table(spark, table, _store(spark, data_dir), cutoff)
+
+
+def _run_tables(spark: SparkSession, data_dir: str, train_cutoff: datetime, score_cutoff: datetime):
+    """The training and scoring tables of one run, from one scan and one write."""
+    return jobs.stored_model_tables(
+        spark, _log(spark, data_dir), _profiles(spark, data_dir), train_cutoff, score_cutoff, _store(spark, data_dir)
+    )
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,8 +411,8 @@ def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probability of every scoring user at the forecast cutoff."""
-    model = mdl.train_propensity_model(training_table(spark, data_dir, T), FORECAST_MODEL)
-    return mdl.score_users(model, scoring_table(spark, data_dir, FORECAST_CUTOFF))
+    train, score = _run_tables(spark, data_dir, T, FORECAST_CUTOFF)
+    return mdl.score_users(mdl.train_propensity_model(train, FORECAST_MODEL), score)
 
 
 def _baseline_top(spark: SparkSession, data_dir: str, cutoff: datetime, k: int) -> DataFrame:
@@ -445,15 +450,13 @@ def submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train at 2016-04-04, score at 2016-04-09, keep the top 710 and measure F11."""
-    train = training_table(spark, data_dir, BACKTEST_TRAIN_CUTOFF)
-    score = scoring_table(spark, data_dir, BACKTEST_CUTOFF)
+    train, score = _run_tables(spark, data_dir, BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF)
     return jobs.backtest(train, score, _log(spark, data_dir), BACKTEST_CUTOFF, BACKTEST_TOP_K, BACKTEST_MODEL)
 
 
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train at 2016-04-11, score at 2016-04-16 and submit the 1,000 likeliest buyers as CSV."""
-    train = training_table(spark, data_dir, T)
-    score = scoring_table(spark, data_dir, FORECAST_CUTOFF)
+    train, score = _run_tables(spark, data_dir, T, FORECAST_CUTOFF)
     path = ds.table_store(spark, data_dir, "submissions/forecast")
     return jobs.forecast(train, score, FORECAST_TOP_K, FORECAST_MODEL, DEFAULT, path)
 
