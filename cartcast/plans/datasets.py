@@ -144,3 +144,34 @@ def store_model_table(spark: SparkSession, table: DataFrame, path: str, cutoff:
         full = full.withColumn("label", F.lit(None).cast("int"))
     store_model_tables(spark, full, path)
     return load_model_table(spark, path, cutoff, labelled)
+
+
+def feature_profile(tables: dict[str, DataFrame], cfg: Config = DEFAULT) -> DataFrame:
+    """Per table and feature: rows, non-NULL values, infinite values, mean, minimum and maximum.
+
+    Comparing the training and scoring tables feature by feature shows drift
+    and broken features before a model is applied.  The wide tables are
+    unpivoted to (feature, value) and aggregated; each task combines its rows
+    first, so the shuffle carries one partial row per feature and task.
+    """
+    names = model_feature_names(cfg)
+    parts = []
+    for label, table in tables.items():
+        long = table.select(
+            "user_id", *[F.col(n).cast("double").alias(n) for n in names]
+        ).unpivot("user_id", names, "feature", "value")
+        parts.append(long.withColumn("table", F.lit(label)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    finite = F.when(~F.isnan("value") & (F.abs("value") != F.lit(float("inf"))), F.col("value"))
+    order = {n: i for i, n in enumerate(names)}
+    position = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(order[n]))])
+    return rows.groupBy("table", "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("value").alias("non_null"),
+        F.count_if(F.abs("value") == F.lit(float("inf"))).alias("infinite"),
+        F.avg(finite).alias("mean"),
+        F.min(finite).alias("min"),
+        F.max(finite).alias("max"),
+    ).withColumn("position", position[F.col("feature")].cast("int"))

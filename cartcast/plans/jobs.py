@@ -22,7 +22,7 @@ from cartcast.operators.selection import f11_score, submission_rows, top_k_users
 from cartcast.operators.slices import slice_scope
 from cartcast.plans.datasets import load_model_table, model_tables, purchase_truth, store_model_tables
 from cartcast.plans.features import Blocks, user_features
-from cartcast.plans.model import score_users, train_propensity_model
+from cartcast.plans.model import recent_cart_scores, score_users, train_propensity_model
 from cartcast.sources.submission import write_submission
 
 
@@ -72,6 +72,29 @@ def backtest(
     return f11_score(selected, truth)
 
 
+def compare_with_baseline(
+    train: DataFrame,
+    score: DataFrame,
+    log: DataFrame,
+    score_cutoff: datetime,
+    k: int,
+    params: ModelParams,
+    cfg: Config = DEFAULT,
+) -> DataFrame:
+    """The backtest of the model and of the recent-cart baseline, one row per method.
+
+    A model that does not beat the baseline's F11 at the same k is not worth
+    deploying; both selections are measured against the same buyers.
+    """
+    truth = purchase_truth(log, score_cutoff, score_cutoff + timedelta(days=cfg.horizon_days), cfg)
+    _, scores = fit_and_score(train, score, params, cfg)
+    model_row = f11_score(top_k_users(scores, k), truth).withColumn("method", F.lit("model"))
+    baseline = recent_cart_scores(log, score_cutoff, cfg)
+    baseline_row = f11_score(top_k_users(baseline, k), truth).withColumn("method", F.lit("recent_cart_baseline"))
+    cols = ["method", "hits", "predicted", "actual", "precision", "recall", "f11"]
+    return model_row.select(*cols).unionByName(baseline_row.select(*cols))
+
+
 def forecast(
     train: DataFrame,
     score: DataFrame,

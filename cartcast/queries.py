@@ -461,6 +461,20 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.forecast(train, score, FORECAST_TOP_K, FORECAST_MODEL, DEFAULT, path)
 
 
+def backtest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's F11 for the model and for the recent-cart baseline, one row each."""
+    train, score = _run_tables(spark, data_dir, BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF)
+    return jobs.compare_with_baseline(
+        train, score, _log(spark, data_dir), BACKTEST_CUTOFF, BACKTEST_TOP_K, BACKTEST_MODEL
+    )
+
+
+def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: counts and range in the forecast's training and scoring tables."""
+    train, score = _run_tables(spark, data_dir, T, FORECAST_CUTOFF)
+    return ds.feature_profile({"training": train, "scoring": score})
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row report of the forecast run's sizes."""
     return jobs.stage_counts(_log(spark, data_dir), T, FORECAST_CUTOFF, FORECAST_TOP_K)
