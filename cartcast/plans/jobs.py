@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.config import DEFAULT, Config, ModelParams
+from cartcast.config import DEFAULT, Config, ModelParams, model_feature_names
 from cartcast.functions.time import in_window
 from cartcast.operators.selection import f11_score, submission_rows, top_k_users
 from cartcast.operators.slices import slice_scope
@@ -45,6 +45,22 @@ def stored_model_tables(
     )
 
 
+def checkpointed_model_tables(
+    log: DataFrame,
+    profiles: DataFrame,
+    train_cutoff: datetime,
+    score_cutoff: datetime,
+    cfg: Config = DEFAULT,
+) -> tuple[DataFrame, DataFrame]:
+    """The training and scoring tables of a run from one scan, cut from their lineage
+    with a reliable checkpoint (under `spark.checkpoint.dir`) instead of a stored table."""
+    tables = model_tables(log, profiles, {train_cutoff: True, score_cutoff: False}, cfg).checkpoint(eager=True)
+    names = [F.col(c) for c in model_feature_names(cfg)]
+    train = tables.where(F.col("cutoff") == F.lit(train_cutoff.date())).select("user_id", *names, "label")
+    score = tables.where(F.col("cutoff") == F.lit(score_cutoff.date())).select("user_id", *names)
+    return train, score
+
+
 def fit_and_score(
     train: DataFrame, score: DataFrame, params: ModelParams, cfg: Config = DEFAULT
 ) -> tuple[PipelineModel, DataFrame]:

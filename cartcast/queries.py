@@ -449,8 +449,10 @@ def submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train at 2016-04-04, score at 2016-04-09, keep the top 710 and measure F11."""
-    train, score = _run_tables(spark, data_dir, BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF)
+    """Train at 2016-04-04, score at 2016-04-09, keep the top 710 and measure F11; nothing is written."""
+    train, score = jobs.checkpointed_model_tables(
+        _log(spark, data_dir), _profiles(spark, data_dir), BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF
+    )
     return jobs.backtest(train, score, _log(spark, data_dir), BACKTEST_CUTOFF, BACKTEST_TOP_K, BACKTEST_MODEL)
 
 
@@ -463,7 +465,9 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's F11 for the model and for the recent-cart baseline, one row each."""
-    train, score = _run_tables(spark, data_dir, BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF)
+    train, score = jobs.checkpointed_model_tables(
+        _log(spark, data_dir), _profiles(spark, data_dir), BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF
+    )
     return jobs.compare_with_baseline(
         train, score, _log(spark, data_dir), BACKTEST_CUTOFF, BACKTEST_TOP_K, BACKTEST_MODEL
     )
