@@ -49,8 +49,8 @@ from cartcast.sources.actions import (
     export_paths,
     ingest_action_log as _ingest_action_log,
     load_action_log,
-    with_event_date,
 )
+from cartcast.sources.actions import materialize_scope as _materialize_scope
 from cartcast.sources.profiles import ingest_user_profiles as _ingest_user_profiles
 from cartcast.sources.profiles import profiles_path, read_profiles
 from cartcast.sources.snapshots import read_snapshot, write_snapshot
@@ -506,11 +506,7 @@ def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the in-scope log once, without the category, partitioned by date."""
     out = ds.table_store(spark, data_dir, "scope_log")
-    scoped = with_event_date(_log(spark, data_dir).where(F.col("cate") == F.lit(DEFAULT.scope_category)))
-    scoped.drop("cate").write.mode("overwrite").partitionBy("event_date").parquet(out)
-    return spark.read.schema(
-        "user_id bigint, sku_id bigint, time timestamp_ntz, type int, event_date date"
-    ).parquet(out)
+    return _materialize_scope(_log(spark, data_dir), out, DEFAULT.scope_category)
 
 
 TRUTH_SNAPSHOT_SCHEMA = "window_end timestamp_ntz, user_id bigint, window_start timestamp_ntz"

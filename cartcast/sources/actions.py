@@ -177,3 +177,17 @@ def ingest_action_log(
 def read_clean_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The date-partitioned clean log written by `ingest_action_log` or the streaming ingest."""
     return spark.read.schema(PARTITIONED_LOG_SCHEMA).parquet(log_dir)
+
+
+SCOPED_LOG_SCHEMA = "user_id bigint, sku_id bigint, time timestamp_ntz, type int, event_date date"
+
+
+def materialize_scope(log: DataFrame, out_dir: str, scope_category: int = 8) -> DataFrame:
+    """Store the target category's events once, without the category, partitioned by date.
+
+    Later in-scope slices read this table and prune to the dates they need.
+    Returns the stored table, read back.
+    """
+    scoped = with_event_date(log.where(F.col("cate") == F.lit(scope_category))).drop("cate")
+    scoped.write.mode("overwrite").partitionBy("event_date").parquet(out_dir)
+    return log.sparkSession.read.schema(SCOPED_LOG_SCHEMA).parquet(out_dir)

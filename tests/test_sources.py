@@ -101,3 +101,30 @@ def test_submission_csv_has_header_and_no_index(spark, scratch_dir):
     assert len(part) == 1
     with open(os.path.join(path, part[0])) as fh:
         assert fh.read().splitlines() == ["user_id,sku_id", "5,-1", "3,-1"]
+
+
+def test_gbk_profile_csv(spark, scratch_dir):
+    # Made-up GBK-encoded profile export, as the original CSV export is encoded.
+    path = os.path.join(scratch_dir, "users.csv")
+    with open(path, "wb") as fh:
+        fh.write("user_id,age,sex,user_lv_cd\n200001,26-35岁,0,5\n200002,-1,,1\n".encode("gbk"))
+    from cartcast.sources.profiles import read_profiles
+
+    before = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        rows = sorted(tuple(r) for r in read_profiles(spark, path, fmt="csv").collect())
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", before)
+    assert rows == [(200001, "26-35岁", 0, 5), (200002, "-1", None, 1)]
+
+
+def test_scoped_log_round_trip(spark, sf_small, scratch_dir):
+    from cartcast.sources.actions import load_action_log, materialize_scope
+
+    log = load_action_log(spark, sf_small)
+    stored = materialize_scope(log, os.path.join(scratch_dir, "scope"))
+    assert stored.columns == ["user_id", "sku_id", "time", "type", "event_date"]
+    assert stored.count() == log.where("cate = 8").count()
+    pruned = stored.where("event_date >= DATE'2016-04-10'")
+    assert "PartitionFilters: [isnotnull(event_date" in pruned._jdf.queryExecution().executedPlan().toString()
