@@ -107,6 +107,9 @@ def propensity_pipeline(params: ModelParams, cfg: Config = DEFAULT, rows: int |
         maxIter=params.max_iter,
         stepSize=params.step_size,
         seed=params.seed,
+        # Executors keep each row's current node instead of receiving the trees;
+        # the model is the same and deeper trees train faster.
+        cacheNodeIds=True,
         **params.extra,
     )
     assembler = VectorAssembler(inputCols=filled_names(cfg), outputCol=VECTOR_COL)

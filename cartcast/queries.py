@@ -12,12 +12,14 @@ the shared folder named by `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.config import (
+    ALL_CATEGORY_FEATURES,
     BACKTEST_CUTOFF,
     BACKTEST_MODEL,
     BACKTEST_TOP_K,
@@ -30,6 +32,7 @@ from cartcast.config import (
     Config,
     block_columns,
     item_stat_columns,
+    lifetime_feature_names,
     span_names,
 )
 from cartcast.operators import aggregates as agg
@@ -58,6 +61,13 @@ from cartcast.sources.submission import write_submission
 
 T = TRAIN_CUTOFF
 
+_NO_BLOCKS = Blocks(day_windows=False, hour_windows=False, lifetime=False, all_category=False)
+LIFETIME_ONLY = replace(_NO_BLOCKS, lifetime=True)
+ALL_CATEGORY_ONLY = replace(_NO_BLOCKS, all_category=True)
+DAY_WINDOWS_ONLY = replace(_NO_BLOCKS, day_windows=True)
+HOUR_WINDOWS_ONLY = replace(_NO_BLOCKS, hour_windows=True)
+WINDOWS_ONLY = replace(_NO_BLOCKS, day_windows=True, hour_windows=True)
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_action_log(spark, data_dir)
@@ -202,17 +212,13 @@ def _block_rows(feats: DataFrame, span: str, columns: list[str], prefix: str | N
 
 def lifetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42 in-scope history features of every user active in scope before the training cutoff."""
-    from cartcast.config import lifetime_feature_names
-
-    feats = user_features(_log(spark, data_dir), T, DEFAULT, Blocks(False, False, True, False))
+    feats = user_features(_log(spark, data_dir), T, DEFAULT, LIFETIME_ONLY)
     return feats.where(F.col("user_active_days").isNotNull()).select("user_id", *lifetime_feature_names())
 
 
 def all_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active days, buy days and recency over every category of history."""
-    from cartcast.config import ALL_CATEGORY_FEATURES
-
-    feats = user_features(_log(spark, data_dir), T, DEFAULT, Blocks(False, False, False, True))
+    feats = user_features(_log(spark, data_dir), T, DEFAULT, ALL_CATEGORY_ONLY)
     return feats.where(F.col(ALL_CATEGORY_FEATURES[0]).isNotNull()).select("user_id", *ALL_CATEGORY_FEATURES)
 
 
@@ -222,7 +228,7 @@ _PLAIN_DAYS = tuple(n for n in DEFAULT.day_windows if n != 1 and n not in DEFAUL
 def day_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type counts, active days and buy days over the plain day windows, side by side."""
     cfg = Config(day_windows=(1, *_PLAIN_DAYS), detailed_day_windows=())
-    feats = user_features(_log(spark, data_dir), T, cfg, Blocks(True, False, False, False))
+    feats = user_features(_log(spark, data_dir), T, cfg, DAY_WINDOWS_ONLY)
     widest = max(_PLAIN_DAYS)
     cols = [f"{n}_day_user_{c}" for n in _PLAIN_DAYS for c in block_columns(f"{n}_day", cfg)]
     return feats.where(F.col(f"{widest}_day_user_active_days").isNotNull()).select("user_id", *cols)
@@ -231,13 +237,13 @@ def day_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type counts, active hours and distinct items over the last day."""
     cfg = Config(day_windows=(1,), detailed_day_windows=())
-    feats = user_features(_log(spark, data_dir), T, cfg, Blocks(True, False, False, False))
+    feats = user_features(_log(spark, data_dir), T, cfg, DAY_WINDOWS_ONLY)
     return _block_rows(feats, "1_day", block_columns("1_day", cfg))
 
 
 def hour_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type counts and active hours over the last 4, 8 and 16 hours, side by side."""
-    feats = user_features(_log(spark, data_dir), T, DEFAULT, Blocks(False, True, False, False))
+    feats = user_features(_log(spark, data_dir), T, DEFAULT, HOUR_WINDOWS_ONLY)
     widest = max(DEFAULT.hour_windows)
     cols = [f"{n}_h_user_{c}" for n in sorted(DEFAULT.hour_windows) for c in block_columns(f"{n}_h")]
     return feats.where(F.col(f"{widest}_h_user_active_hours").isNotNull()).select("user_id", *cols)
@@ -276,7 +282,7 @@ def _window_column_order(cfg: Config = DEFAULT) -> list[str]:
 def day_window_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detailed 5- and 30-day blocks, one row per user and window."""
     cfg = Config(day_windows=(1, *DEFAULT.detailed_day_windows))
-    feats = user_features(_log(spark, data_dir), T, cfg, Blocks(True, False, False, False))
+    feats = user_features(_log(spark, data_dir), T, cfg, DAY_WINDOWS_ONLY)
     spans = [f"{n}_day" for n in sorted(cfg.detailed_day_windows)]
     cols = [f"action_{t}" for t in cfg.action_types] + item_stat_columns(cfg) + ["active_days", "buy_days"]
     return _stacked_blocks(feats, spans, cols, cfg)
@@ -284,7 +290,7 @@ def day_window_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve window blocks for each population user, one row per user and window."""
-    feats = user_features(_log(spark, data_dir), T, DEFAULT, Blocks(True, True, False, False))
+    feats = user_features(_log(spark, data_dir), T, DEFAULT, WINDOWS_ONLY)
     feats = feats.where(F.col("in_population"))
     return _stacked_blocks(feats, span_names(), _window_column_order())
 
