@@ -97,8 +97,10 @@ def _item_windows(cfg: Config, blocks: Blocks) -> list[int]:
 # A grain key packs three numbers into one bigint: gk = kind + 4 * (c + 8 * k),
 # with kind the grain kind, c the index of the cutoff, and k the grain's own key:
 # days before the cutoff (day grain), the hour of day (hour grain), or
-# sku_id * 64 + item window (item grain).  One primitive key keeps the explode
-# and the hash aggregation on fixed-width values.
+# sku_id * 64 + mask (item grain), where bit i of the mask says that the event
+# lies in the i-th item window.  One primitive key keeps the explode and the
+# hash aggregation on fixed-width values, and an event feeds one item key per
+# cutoff however many item windows hold it.
 _KIND_SLOTS = 4
 _CUTOFF_SLOTS = 8
 _WINDOW_SLOTS = 64
@@ -125,7 +127,8 @@ def grain_rows(
     Several cutoffs share one scan: each event feeds the grains of every
     cutoff whose range holds it.  Returns user_id, the cutoff index `c`, the
     grain kind `g`, its decoded keys (`k_days`, days before the cutoff;
-    `k_hour`; `k_win`) and the grain's aggregates.  Only this level depends on
+    `k_hour`; `k_sku` and `k_mask`, the item and its windows) and the grain's
+    aggregates.  Only this level depends on
     the cutoffs' values.  `labelled` says per cutoff whether to read its label
     horizon (default: `blocks.label`).
     """
@@ -157,11 +160,14 @@ def grain_rows(
         if blocks.hour_windows or blocks.day_windows:
             last_day = scope & before_cutoff & (t >= ts(cutoff - timedelta(days=1)))
             keys.append(F.when(last_day, key(GRAIN_HOUR, c, F.hour("time"))))
-        has_item = scope & before_cutoff & _c("sku_id").isNotNull()
-        for w in _item_windows(cfg, blocks):
-            first = cfg.history_start if w == LIFETIME else cutoff - timedelta(days=w)
-            cond = has_item & (t >= ts(first))
-            keys.append(F.when(cond, key(GRAIN_ITEM, c, _c("sku_id") * F.lit(_WINDOW_SLOTS) + F.lit(w))))
+        windows = _item_windows(cfg, blocks)
+        if windows:
+            mask = F.lit(0)
+            for i, w in enumerate(windows):
+                first = cfg.history_start if w == LIFETIME else cutoff - timedelta(days=w)
+                mask = mask + F.when(t >= ts(first), F.lit(1 << i)).otherwise(F.lit(0))
+            has_item = scope & before_cutoff & _c("sku_id").isNotNull() & (mask > 0)
+            keys.append(F.when(has_item, key(GRAIN_ITEM, c, _c("sku_id") * F.lit(_WINDOW_SLOTS) + mask)))
 
     # The keys of the grains each event feeds; an absent grain is a NULL element
     # that the filter after the explode drops.
@@ -198,7 +204,8 @@ def grain_rows(
         kind.cast("int").alias("g"),
         F.when(kind == GRAIN_DAY, k.cast("int")).alias("k_days"),
         F.when(kind == GRAIN_HOUR, k.cast("int")).alias("k_hour"),
-        F.when(kind == GRAIN_ITEM, F.pmod(k, F.lit(_WINDOW_SLOTS)).cast("int")).alias("k_win"),
+        F.when(kind == GRAIN_ITEM, F.floor(k / F.lit(_WINDOW_SLOTS)).cast("bigint")).alias("k_sku"),
+        F.when(kind == GRAIN_ITEM, F.pmod(k, F.lit(_WINDOW_SLOTS)).cast("int")).alias("k_mask"),
         *[c for c in grains.columns if c not in ("user_id", "gk")],
     )
 
@@ -256,12 +263,14 @@ def _user_aggregates(cfg: Config, blocks: Blocks) -> dict[int, list[tuple[str, s
         ]
 
     for w in _item_windows(cfg, blocks):
-        cond = f"(g = {GRAIN_ITEM} AND k_win = {w})"
+        # An item counts in a window when it has an event there; its per-window
+        # counts come from the item roll-up (`_item_rollup`).
+        cond = f"(g = {GRAIN_ITEM} AND w{w}_sum > 0)"
         if w == 1:
             item_aggs.append(("i1_items", f"count_if({cond})"))
             continue
         for m in item_measures(cfg):
-            v = f"CASE WHEN {cond} THEN {'all_n' if m == 'sum' else f'sc_{m}'} END"
+            v = f"CASE WHEN {cond} THEN w{w}_{m} END"
             item_aggs += [(f"i{w}_{m}_{s}", f"{fn}({v})") for s, fn in _STAT_FUNCTIONS]
     return {GRAIN_DAY: aggs, GRAIN_HOUR: hour_aggs, GRAIN_ITEM: item_aggs}
 
@@ -339,6 +348,27 @@ def all_category_block_columns(cfg: Config = DEFAULT) -> list[str]:
     return _masked("all_days > 0", pairs)
 
 
+def _item_rollup(grains: DataFrame, cfg: Config, blocks: Blocks) -> DataFrame:
+    """Per-item counts of every item window, from the item rows of each window mask.
+
+    Day and hour rows pass through unchanged (their keys are unique).  The
+    grouping keys start with user_id, so on rows already partitioned by user
+    this needs no shuffle.
+    """
+    measures = {m: ("all_n" if m == "sum" else f"sc_{m}") for m in item_measures(cfg)}
+    aggs = [F.expr(f"sum(sc_{t}) AS sc_{t}") for t in cfg.action_types]
+    aggs += [F.expr(e) for e in (
+        "sum(all_n) AS all_n", "sum(all_buy) AS all_buy", "min(sc_last_h) AS sc_last_h",
+        "min(sc_buy_last_h) AS sc_buy_last_h", "min(all_last_h) AS all_last_h", "max(hist) AS hist",
+    )]
+    for i, w in enumerate(_item_windows(cfg, blocks)):
+        aggs += [
+            F.expr(f"sum(CASE WHEN k_mask & {1 << i} != 0 THEN {src} END) AS w{w}_{m}")
+            for m, src in measures.items()
+        ]
+    return grains.groupBy("user_id", "c", "g", "k_days", "k_hour", "k_sku").agg(*aggs)
+
+
 def user_features_at(
     log: DataFrame,
     cutoffs: Sequence[datetime],
@@ -366,7 +396,7 @@ def user_features_at(
     # per kind.  Its output is wider than Spark's default whole-stage codegen
     # limit; see `cartcast.session.RECOMMENDED_SETTINGS`.
     pairs = [p for kind_pairs in _user_aggregates(cfg, blocks).values() for p in kind_pairs]
-    per_user = grains.repartition("user_id").groupBy("user_id", "c").agg(
+    per_user = _item_rollup(grains.repartition("user_id"), cfg, blocks).groupBy("user_id", "c").agg(
         *[F.expr(f"{expr} AS `{name}`") for name, expr in pairs]
     )
     dates = ", ".join(f"DATE'{t.date().isoformat()}'" for t in times)
