@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from cartcast.operators.activity import user_day_activity
 from cartcast.sources.actions import export_paths, ingest_action_log
-from cartcast.streaming.daily_activity import current_daily_activity, start_daily_activity
+from cartcast.streaming.daily_activity import current_daily_activity, settled_before, start_daily_activity
 from cartcast.streaming.ingest import read_ingested_log, read_ingested_quarantine, start_action_ingest
 from tests.compare import norm
 
@@ -78,3 +78,5 @@ def test_daily_activity_stream_equals_batch(spark, sf_small, scratch_dir):
     late = got.where("event_date < '2016-02-01'").count()
     assert late > 0
     assert datetime(2016, 1, 30).date() <= got.agg({"event_date": "min"}).first()[0]
+    latest = got.agg({"event_date": "max"}).first()[0]
+    assert settled_before(spark, parts, lateness_days=3) == latest - timedelta(days=3)
