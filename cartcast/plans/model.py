@@ -97,7 +97,7 @@ def min_instances(min_child_weight: float, rows: int | None = None) -> int:
     return n
 
 
-def propensity_pipeline(params: ModelParams, cfg: Config = DEFAULT, rows: int | None = None) -> Pipeline:
+def propensity_estimator(params: ModelParams, cfg: Config = DEFAULT, rows: int | None = None) -> Pipeline:
     gbt = GBTClassifier(
         featuresCol=VECTOR_COL,
         labelCol="label",
@@ -120,7 +120,7 @@ def train_propensity_model(train: DataFrame, params: ModelParams, cfg: Config =
     """Fit the class-weighted boosted-tree classifier on a training table."""
     neg, pos = class_totals(train)
     weighted = class_weights(train, cfg, (neg, pos)).withColumn("label", F.col("label").cast("double"))
-    return propensity_pipeline(params, cfg, neg + pos).fit(weighted)
+    return propensity_estimator(params, cfg, neg + pos).fit(weighted)
 
 
 def score_users(model: PipelineModel, table: DataFrame) -> DataFrame:
