@@ -135,3 +135,29 @@ def test_selection_and_f11(spark, golden_log, k, selected, metrics):
 def test_cutoff_must_be_midnight(golden_log):
     with pytest.raises(ValueError):
         user_features(golden_log, datetime(2016, 4, 11, 6))
+
+
+def test_feature_vectors_keep_nan_and_infinity(golden_log, golden_profiles):
+    table = ds.model_table(golden_log, golden_profiles, T)
+    rows = {r["user_id"]: r for r in ds.feature_arrays(table).collect()}
+    names = model_feature_names()
+    three = dict(zip(names, rows[3]["features"]))
+    assert len(rows[3]["features"]) == 206
+    assert three["user_action_1_ratio"] == math.inf
+    assert math.isnan(three["1_day_user_action_1"]) and math.isnan(three["age_0"])
+    assert three["30_day_user_action_4"] == 1.0
+
+
+def test_sentinel_stage_gives_finite_values(golden_log, golden_profiles):
+    from cartcast.plans.model import LARGE, MISSING, filled_names, sentinel_fill
+
+    table = ds.model_table(golden_log, golden_profiles, T)
+    filled = sentinel_fill().transform(table)
+    row = {r["user_id"]: r for r in filled.collect()}[3]
+    names = model_feature_names()
+    by_name = dict(zip(names, (row[f] for f in filled_names())))
+    assert by_name["user_action_1_ratio"] == LARGE
+    assert by_name["1_day_user_action_1"] == MISSING
+    assert all(math.isfinite(v) for v in by_name.values())
+    two = {r["user_id"]: r for r in filled.collect()}[2]
+    assert dict(zip(names, (two[f] for f in filled_names())))["user_buy_last"] == LARGE
