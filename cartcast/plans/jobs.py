@@ -22,7 +22,7 @@ from cartcast.operators.selection import f11_score, submission_rows, top_k_users
 from cartcast.operators.slices import slice_scope
 from cartcast.plans.datasets import load_model_table, model_tables, purchase_truth, store_model_tables
 from cartcast.plans.features import Blocks, user_features
-from cartcast.plans.model import recent_cart_scores, score_users, train_propensity_model
+from cartcast.plans.model import class_totals, recent_cart_scores, score_users, train_propensity_model
 from cartcast.sources.submission import write_submission
 
 
@@ -111,6 +111,48 @@ def compare_with_baseline(
     return model_row.select(*cols).unionByName(baseline_row.select(*cols))
 
 
+def rolling_backtest(
+    log: DataFrame,
+    profiles: DataFrame,
+    train_cutoffs: list[datetime],
+    k: int,
+    params: ModelParams,
+    cfg: Config = DEFAULT,
+) -> DataFrame:
+    """The backtest repeated at several training cutoffs, each scored `horizon_days` later.
+
+    All training and scoring tables come from one scan of the log and one
+    checkpoint.  One row per training cutoff: the cutoffs, a status, and the
+    F11 row; a cutoff whose training table holds a single class cannot be
+    trained and gets status `single class` with NULL metrics.
+    """
+    pairs = [(t, t + timedelta(days=cfg.horizon_days)) for t in train_cutoffs]
+    cutoffs: dict[datetime, bool] = {}
+    for t, s in pairs:
+        cutoffs.setdefault(s, False)
+        cutoffs[t] = True
+    tables = model_tables(log, profiles, cutoffs, cfg).checkpoint(eager=True)
+    names = [F.col(c) for c in model_feature_names(cfg)]
+    metrics = "hits bigint, predicted bigint, actual bigint, precision double, recall double, f11 double"
+    rows = []
+    for t, s in pairs:
+        train = tables.where(F.col("cutoff") == F.lit(t.date())).select("user_id", *names, "label")
+        score = tables.where(F.col("cutoff") == F.lit(s.date())).select("user_id", *names)
+        neg, pos = class_totals(train)
+        if neg == 0 or pos == 0:
+            row = tables.sparkSession.createDataFrame([(None,) * 6], metrics).withColumn("status", F.lit("single class"))
+        else:
+            row = backtest(train, score, log, s, k, params, cfg).withColumn("status", F.lit("ok"))
+        rows.append(row.select(
+            F.lit(t.date()).alias("train_cutoff"), F.lit(s.date()).alias("score_cutoff"), "status",
+            "hits", "predicted", "actual", "precision", "recall", "f11",
+        ))
+    out = rows[0]
+    for row in rows[1:]:
+        out = out.unionByName(row)
+    return out
+
+
 def forecast(
     train: DataFrame,
     score: DataFrame,

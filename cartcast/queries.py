@@ -479,6 +479,16 @@ def backtest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ROLLING_TRAIN_CUTOFFS = [datetime(2016, 4, 2), datetime(2016, 4, 4), datetime(2016, 4, 6)]
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest at training cutoffs 2016-04-02, 04-04 and 04-06 (scored five days later), one row each."""
+    return jobs.rolling_backtest(
+        _log(spark, data_dir), _profiles(spark, data_dir), ROLLING_TRAIN_CUTOFFS, BACKTEST_TOP_K, BACKTEST_MODEL
+    )
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature: counts and range in the forecast's training and scoring tables."""
     train, score = _run_tables(spark, data_dir, T, FORECAST_CUTOFF)

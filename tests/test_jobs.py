@@ -78,3 +78,16 @@ def test_trained_model_is_saved_and_reports_every_feature(spark, sf_small):
     model = PipelineModel.load(rows[0]["model_path"])
     scored = model.transform(queries.scoring_table(spark, sf_small))
     assert scored.where(F.col("probability").isNull()).count() == 0
+
+
+def test_rolling_backtest_has_one_consistent_row_per_cutoff(spark, sf_small):
+    rows = queries.rolling_backtest(spark, sf_small).orderBy("train_cutoff").collect()
+    assert [r["train_cutoff"].isoformat() for r in rows] == ["2016-04-02", "2016-04-04", "2016-04-06"]
+    for r in rows:
+        assert (r["score_cutoff"] - r["train_cutoff"]).days == 5
+        assert r["status"] in ("ok", "single class")
+        if r["status"] == "ok" and r["hits"]:
+            p, rc = r["hits"] / r["predicted"], r["hits"] / r["actual"]
+            assert r["f11"] == pytest.approx(6 * p * rc / (5 * rc + p))
+        elif r["status"] == "single class":
+            assert r["hits"] is None
