@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import models
 
+from cartcast.llm.batches import lists, slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a worker remembers before it starts afresh.
 CACHED_WORDS = 600_000
 #: Bytes of text or of ids that are held as Python objects at once.
-CHUNK_BYTES = 8_000_000
+SLICE_BYTES = 8_000_000
 
 
 def byte_characters() -> list[str]:
@@ -112,18 +113,6 @@ def _codec(path: str, pattern: str) -> ByteBpe:
     return ByteBpe(read_ranks(path), pattern)
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.fromiter(accumulate((len(v) for v in values), initial=0), dtype=np.int32, count=len(values) + 1)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*values, np.empty(0, np.int32)]), type=kind))
-
-
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about CHUNK_BYTES, one row at least."""
-    rows = max(1, int(batch.num_rows * CHUNK_BYTES / max(batch.nbytes, 1)))
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
-
-
 def encode_texts(
     docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN, offsets: bool = False
 ) -> DataFrame:
@@ -138,14 +127,13 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks_path, pattern)
-        for batch in batches:
-            for part in _chunks(batch):
-                texts = part.column(1).to_pylist()
-                ids = [codec.encode(text) for text in texts]
-                columns = [part.column(0), _lists(ids, pa.int32())]
-                if offsets:
-                    columns.append(_lists([codec.character_starts(t, i).astype(np.int32) for t, i in zip(texts, ids, strict=True)], pa.int32()))
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "starts"][: len(columns)])
+        for part in slices(batches, SLICE_BYTES):
+            texts = part.column(1).to_pylist()
+            ids = [codec.encode(text) for text in texts]
+            columns = [part.column(0), lists(ids, pa.int32())]
+            if offsets:
+                columns.append(lists([codec.character_starts(t, i).astype(np.int32) for t, i in zip(texts, ids, strict=True)], pa.int32()))
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "starts"][: len(columns)])
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     out = texts.mapInArrow(encode, f"id {kind}, ids array<int>" + ", starts array<int>" * offsets)
@@ -158,12 +146,11 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks_path, SPLIT_PATTERN)
-        for batch in batches:
-            for part in _chunks(batch):
-                ids = part.column(1)
-                values, ends = np.asarray(ids.values), np.asarray(ids.offsets)
-                decoded = [codec.decode(values[a:b]) if there else None for a, b, there in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(decoded, type=pa.binary())], names=["id", "ids", "decoded"])
+        for part in slices(batches, SLICE_BYTES):
+            ids = part.column(1)
+            values, ends = np.asarray(ids.values), np.asarray(ids.offsets)
+            decoded = [codec.decode(values[a:b]) if there else None for a, b, there in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, pa.array(decoded, type=pa.binary())], names=["id", "ids", "decoded"])
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).cast("array<int>").alias("ids"))
     out = rows.mapInArrow(decode, f"id {kind}, ids array<int>, decoded binary")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cartcast.llm.batches import slices
+
 PROFILE_GRAMS = 300
 UNDETERMINED = "und"
-#: Characters that are held as numbers at once.
-CHUNK_CHARS = 2_000_000
+#: Bytes of text that are held as numbers at once.
+SLICE_BYTES = 2_000_000
 _NONE = np.uint64(0x1FFFFF)  # in place of a character that a short gram lacks; no code point is that large
 
 
@@ -43,13 +44,8 @@ def letter_grams(text: str) -> np.ndarray:
     return np.concatenate([(a | (_NONE << np.uint64(21)) | _NONE)[one != 0], pairs, triples])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches that hold about CHUNK_CHARS, with their last column as strings."""
-    for batch in batches:
-        rows = max(1, int(batch.num_rows * CHUNK_CHARS / max(batch.nbytes, 1)))
-        for start in range(0, batch.num_rows, rows):
-            part = batch.slice(start, rows)
-            yield part, [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
+def _texts(part: pa.RecordBatch) -> list[str]:
+    return [text or "" for text in part.column(1).to_pylist()]
 
 
 def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", grams: int = PROFILE_GRAMS) -> DataFrame:
@@ -59,10 +55,10 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _texts(batches):
+        for part in slices(batches, SLICE_BYTES):
             langs = np.array(part.column(0).to_pylist(), dtype=object)
             for lang in set(langs):
-                found, n = np.unique(letter_grams("\n".join(t for t, own in zip(texts, langs == lang, strict=True) if own)), return_counts=True)
+                found, n = np.unique(letter_grams("\n".join(t for t, own in zip(_texts(part), langs == lang, strict=True) if own)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
@@ -100,8 +96,8 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, id_col: str = "doc_
         return langs[best], 1.0 - float(apart[best]) / (grams * len(top))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _texts(batches):
-            found = [nearest(text) for text in texts]
+        for part in slices(batches, SLICE_BYTES):
+            found = [nearest(text) for text in _texts(part)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["id", "lang_pred", "score"])
 
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(identify, f"id {kind}, lang_pred string, score double")

@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.byte_bpe import decode_ids, encode_texts
 from cartcast.llm.chat_format import learnt_text, read_turns
+from cartcast.llm.decontamination import find_leaks
+from cartcast.llm.embedding_dedup import near_duplicate_vectors
+from cartcast.llm.interpolated_lm import score_texts
 from cartcast.llm.language_id import identify_languages, language_profiles
 from cartcast.llm.line_dedup import drop_boilerplate
+from cartcast.llm.minhash_dedup import near_duplicates
+from cartcast.llm.repeated_spans import remove_repeated_spans
 from cartcast.llm.url_rules import UrlRule, judge_urls
 
 URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "example.com", "/de/"), UrlRule("allow", "org", "/fr/"))
@@ -74,3 +79,31 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their pairs of adjacent words."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it stands."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and digests of all documents without the strings of 200 bytes that occur twice or more."""
+    found = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~in_fold("doc_id", 7, 2))
+    return scored.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.batches import joined_bytes
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -108,10 +110,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_i
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = GlobAutomaton(patterns)
         for batch in batches:
-            urls = batch.column(3).cast(pa.large_binary())
-            ends = np.frombuffer(urls.buffers()[1], dtype=np.int64)[urls.offset : urls.offset + len(urls) + 1]
-            data = np.frombuffer(urls.buffers()[2] or b"", dtype=np.uint8)
-            fits = automaton.matches(data, ends[:-1], np.diff(ends))
+            data, limits = joined_bytes(batch.column(3))
+            fits = automaton.matches(data, limits[:-1], np.diff(limits))
             first = pa.array(np.where(fits.any(axis=1), fits.argmax(axis=1) if ranked else 0, len(ranked)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], texts.take(first), verdicts.take(first)], names=["id", "host", "path", "rule", "verdict"])
 
