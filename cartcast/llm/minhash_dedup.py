@@ -8,7 +8,7 @@ a band are candidates.
 Groups of copies may be very large, so pairs within a band are never listed. Equal sets
 are collapsed first. Then the band's best connected document is compared with the others,
 and components grow from the confirmed links. Only documents that are still outside the
-main component of a band are compared with the rest of it.
+main component of a band are compared with the rest, in tiles.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: At a similarity of 0.8 two documents share no band with a probability of 2e-6.
 BANDS, BAND_ROWS = 56, 7
+#: Documents on either side when components are compared with each other.
+TILE_DOCUMENTS = 512
 _CIRCLE_BITS = 20
 _SLICE = 2_000_000
 
@@ -71,14 +73,20 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sketch, "id long, n long, f1 long, f2 long, bands array<long>")
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough."""
+def _shingle_table(texts: DataFrame, words: int) -> DataFrame:
+    """The full shingle set of every text: id, shingles (64-bit integers as binary)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, _SLICE):
             found = [s.tobytes() for s in shingle_sets(part.column(1), words)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["id", "shingles"])
 
+    return texts.mapInArrow(sets, "id long, shingles binary")
+
+
+def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, _SLICE):
             linked = []
@@ -90,11 +98,53 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) ->
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary")
+    found = _shingle_table(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), words)
     one, other = found.toDF("a", "one"), found.toDF("b", "other")
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _links_between_components(texts: DataFrame, unsettled: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join components: (a, b).
+
+    `unsettled` has the members (band, id, component, main) of the bands that hold more than
+    one component. Bands that overlap form a group. In each group the documents outside a
+    band's main component are compared with all others, a tile of them with a tile of the
+    rest at a time, so a document travels once for each tile and not once for each pair.
+    """
+    first = unsettled.groupBy("band").agg(F.min("id").alias("b"))
+    overlaps = unsettled.join(first, "band").select(F.col("id").alias("a"), "b").distinct()
+    documents = unsettled.groupBy("id").agg(F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside"))
+    groups = label_components(documents.select(F.col("id").alias("node")), overlaps).toDF("id", "group")
+    placed = documents.join(groups, "id").checkpoint()
+    tiles = placed.groupBy("group").agg(F.ceil(F.count_if("outside") / TILE_DOCUMENTS).cast("int").alias("rows"), F.ceil(F.count("*") / TILE_DOCUMENTS).cast("int").alias("columns"))
+
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    others = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = placed.join(tiles, "group")
+    asking = dealt.where("outside").select("group", "id", "component", F.lit(True).alias("asks"), own("rows").alias("row"), others("columns").alias("column"))
+    asked = dealt.select("group", "id", "component", F.lit(False).alias("asks"), own("columns").alias("column"), others("rows").alias("row"))
+    sets = _shingle_table(texts.join(placed.select("id"), "id", "left_semi").dropDuplicates(["id"]), words)
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = np.asarray(table.column("asks"))
+        ids, components = (np.asarray(table.column(c)) for c in ("id", "component"))
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        rest = np.flatnonzero(~asks)
+        known, places = np.unique(np.concatenate([sets[i] for i in rest]), return_inverse=True)
+        sizes = np.array([len(sets[i]) for i in rest])
+        starts, found = np.cumsum(sizes) - sizes, []
+        for i in np.flatnonzero(asks):
+            at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+            has = np.zeros(len(known), np.int64)
+            has[at[known[at] == sets[i]]] = 1
+            shared = np.add.reduceat(has[places], starts)
+            similar = rest[(100 * shared >= percent * (sizes + len(sets[i]) - shared)) & (components[rest] != components[i])]
+            found += [(ids[i], ids[j]) for j in similar[np.unique(components[similar], return_index=True)[1]]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return asking.unionByName(asked).join(sets, "id").groupBy("group", "row", "column").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
@@ -125,16 +175,12 @@ def near_duplicates(
     best = to_hub.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("hub_degree", -F.col("b"))).alias("b"))
     links = _confirmed(texts, best, shingle_words, percent).checkpoint()
 
-    placed_in = label_components(nodes, links).withColumnRenamed("node", "id").checkpoint()
-    labelled = members.join(placed_in, "id").checkpoint()
+    placed_in = label_components(nodes, links).withColumnRenamed("node", "id")
+    labelled = members.select("band", "id").join(placed_in, "id").checkpoint()
     by_part = labelled.groupBy("band", "component").agg(F.count("*").alias("part"))
     main = by_part.groupBy("band").agg(F.max(F.struct("part", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    outside = labelled.join(main, "band").where("component != main.component")
-    rest = outside.select("band", F.col("id").alias("a"), F.col("n").alias("n"), F.col("component").alias("apart"))
-    others = labelled.select("band", F.col("id").alias("b"), F.col("n").alias("m"), "component")
-    open_pairs = rest.join(others, "band").where("component != apart").where(sizes_fit).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    tested = best.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _confirmed(texts, open_pairs.join(tested, ["a", "b"], "left_anti"), shingle_words, percent)
+    unsettled = labelled.join(main.select("band", F.col("main.component").alias("main")), "band")
+    more = _links_between_components(texts, unsettled, shingle_words, percent)
 
     sizes = sketches.select(F.col("id").alias("node"), F.col("n").alias("n_shingles"))
     found = label_components(sizes, copies.unionByName(links).unionByName(more))
