@@ -24,9 +24,9 @@ from cartcast.llm.batches import lists, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 #: Bytes of text or of ids that are held as Python objects at once.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 def byte_characters() -> list[str]:

@@ -13,6 +13,8 @@ the question. So one frequent word or pair costs no more than a rare one.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +49,7 @@ class GroupTokens(NamedTuple):
         rows, words = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         first = 0
         for at in range(0, len(texts), 500):
-            part = texts.slice(at, 500).combine_chunks()
+            part = pa.array([zlib.decompress(text) for text in texts.slice(at, 500).to_pylist()], pa.binary())
             found, limits = word_fingerprints(part)
             words.append(np.insert(found, limits[1:], _END))
             rows.append(np.repeat(np.arange(first, first + len(part)), np.diff(limits) + 1))
@@ -66,6 +68,17 @@ class GroupTokens(NamedTuple):
         return n[at]
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted integers as the steps between them, equal bytes of all steps side by side, which compresses well."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return zlib.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def learn_weights(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Mixture weights of the columns of `estimates` that make the counted rows most likely."""
     weights = np.full(estimates.shape[1], 1 / estimates.shape[1])
@@ -83,7 +96,7 @@ def _bucket(context: np.ndarray) -> np.ndarray:
 def _totals(answers: pa.Table) -> np.ndarray:
     """The counts of a group's fingerprints, put together from the answers of all ranges."""
     parts = sorted(zip(answers.column("range").to_pylist(), answers.column("counts").to_pylist(), strict=True))
-    return np.frombuffer(b"".join(counts for _, counts in parts), np.int64)
+    return np.frombuffer(b"".join(zlib.decompress(counts) for _, counts in parts), np.int64)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -101,6 +114,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     ranges = 1 << int(groups).bit_length()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([zlib.compress(text.encode(), 1) for text in batch.column(1).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts, batch.column(2)], names=["id", "text", "train"])
+
+    texts = texts.mapInArrow(pack, f"id {kind}, text binary, train boolean")  # texts cross the network twice
     limits = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
 
@@ -109,17 +129,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         train = np.asarray(table.column("train"))[tokens.text]
         counts = sum(np.bincount(places[train], minlength=len(tokens.keys)) for places in (tokens.word, tokens.pair)).astype(np.uint32)
         cuts = [0, *np.searchsorted(tokens.keys, limits).tolist(), len(tokens.keys)]
-        parts = [(k, tokens.keys[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+        parts = [(k, packed(tokens.keys[a:b]), zlib.compress(counts[a:b].tobytes(), 1)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
         own, keys, counts = zip(*parts, strict=True)
         return pa.table({"group": pa.array([table.column("group")[0].as_py()] * ranges, pa.int64()), "range": pa.array(own, pa.int32()), "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+        asked = [unpacked(k) for k in table.column("keys").to_pylist()]
         keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
+        counts = np.frombuffer(b"".join(map(zlib.decompress, table.column("counts").to_pylist())), np.uint32)
         total = np.bincount(at, weights=counts, minlength=len(keys)).astype(np.int64)
         words = total[(keys & np.uint64(1)) == 0]
-        answers = [part.tobytes() for part in np.split(total[at], np.cumsum([len(k) for k in asked])[:-1])]
+        answers = [zlib.compress(part.tobytes(), 1) for part in np.split(total[at], np.cumsum([len(k) for k in asked])[:-1])]
         sums = np.array([words.sum(), (words > 0).sum()], np.int64).tobytes()  # tokens and distinct words, as group -1
         own = table.column("range")[0].as_py()
         return pa.table({"group": pa.array([*table.column("group").to_pylist(), -1], pa.int64()), "range": pa.array([own] * (len(asked) + 1), pa.int32()), "counts": pa.array([*answers, sums], pa.binary())})

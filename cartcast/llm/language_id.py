@@ -22,7 +22,7 @@ from cartcast.llm.batches import slices
 PROFILE_GRAMS = 300
 UNDETERMINED = "und"
 #: Bytes of text that are held as numbers at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _NONE = np.uint64(0x1FFFFF)  # in place of a character that a short gram lacks; no code point is that large
 
 

@@ -32,7 +32,7 @@ BANDS, BAND_ROWS = 56, 7
 #: Documents on either side when components are compared with each other.
 TILE_DOCUMENTS = 512
 _CIRCLE_BITS = 20
-_SLICE = 2_000_000
+_SLICE = 500_000
 
 
 @lru_cache(maxsize=1)
