@@ -64,10 +64,10 @@ class Blocks:
     lifetime: bool = True
     all_category: bool = True
     label: bool = False
+    population: bool = True
 
 
 ALL_BLOCKS = Blocks()
-LABEL_ONLY = Blocks(day_windows=False, hour_windows=False, lifetime=False, all_category=False, label=True)
 
 
 def _c(name: str) -> Column:
@@ -76,7 +76,11 @@ def _c(name: str) -> Column:
 
 def scan_bounds(cutoff: datetime, cfg: Config, blocks: Blocks) -> tuple[datetime, datetime]:
     """The time range the plan reads: from the earliest window start to T (+ horizon)."""
-    starts = [cutoff - timedelta(days=cfg.population_days)]
+    starts = [cutoff]
+    if blocks.population:
+        starts.append(cutoff - timedelta(days=cfg.population_days))
+    if blocks.hour_windows:
+        starts.append(cutoff - timedelta(days=1))
     if blocks.day_windows:
         starts.append(cutoff - timedelta(days=max(cfg.day_windows)))
     if blocks.lifetime or blocks.all_category:
@@ -94,22 +98,19 @@ def _item_windows(cfg: Config, blocks: Blocks) -> list[int]:
     return windows
 
 
-# A grain key packs three numbers into one bigint: gk = kind + 4 * (c + 8 * k),
-# with kind the grain kind, c the index of the cutoff, and k the grain's own key:
-# days before the cutoff (day grain), the hour of day (hour grain), or
-# sku_id * 64 + mask (item grain), where bit i of the mask says that the event
-# lies in the i-th item window.  One primitive key keeps the explode and the
-# hash aggregation on fixed-width values, and an event feeds one item key per
-# cutoff however many item windows hold it.
-_KIND_SLOTS = 4
-_CUTOFF_SLOTS = 8
-_WINDOW_SLOTS = 64
+# A grain is known by three columns: the index of the cutoff, the item (NULL for
+# day and hour grains) and a small number gk = kind + 4 * k, with kind the grain
+# kind and k the grain's own key: days before the cutoff (day grain), the hour of
+# day (hour grain), or a mask (item grain) whose bit i says that the event lies in
+# the i-th item window.  An event feeds one item grain per cutoff however many
+# item windows hold it.
+_KIND_BITS = 2
 
 
 def _cutoff_list(cutoffs: datetime | Sequence[datetime]) -> list[datetime]:
     out = [cutoffs] if isinstance(cutoffs, datetime) else list(cutoffs)
-    if not 1 <= len(out) <= _CUTOFF_SLOTS:
-        raise ValueError(f"between 1 and {_CUTOFF_SLOTS} cutoffs per plan")
+    if not out:
+        raise ValueError("at least one cutoff per plan")
     if len(set(out)) != len(out):
         raise ValueError("cutoffs must be distinct")
     return [require_midnight(t) for t in out]
@@ -143,39 +144,41 @@ def grain_rows(
     src = src.where((_c("time") >= ts(lo)) & (_c("time") < ts(hi)))
 
     scope = _c("cate") == F.lit(cfg.scope_category)
+    if not blocks.all_category:
+        src = src.where(scope)
     t = _c("time")
 
-    def key(kind: int, c: int, k: Column) -> Column:
-        return F.lit(kind + _KIND_SLOTS * c).cast("bigint") + F.lit(_KIND_SLOTS * _CUTOFF_SLOTS).cast(
-            "bigint"
-        ) * k.cast("bigint")
+    def key(applies: Column, kind: int, c: int, k: Column, item: Column | None = None) -> Column:
+        gk = k.cast("bigint") * F.lit(1 << _KIND_BITS) + F.lit(kind)
+        sku = F.lit(None).cast("bigint") if item is None else item.cast("bigint")
+        return F.when(applies, F.struct(F.lit(c).alias("c"), gk.alias("gk"), sku.alias("k_sku")))
 
     keys: list[Column] = []
     for c, (cutoff, (start, end)) in enumerate(zip(times, ranges)):
         # Day keys count days before the cutoff (1 is the last day, <= 0 the
         # label horizon), so everything after level 1 is the same for every cutoff.
         in_range = (t >= ts(start)) & (t < ts(end))
-        keys.append(F.when(in_range, key(GRAIN_DAY, c, F.datediff(day(cutoff), F.to_date("time")))))
+        keys.append(key(in_range, GRAIN_DAY, c, F.datediff(day(cutoff), F.to_date("time"))))
         before_cutoff = t < ts(cutoff)
         if blocks.hour_windows or blocks.day_windows:
             last_day = scope & before_cutoff & (t >= ts(cutoff - timedelta(days=1)))
-            keys.append(F.when(last_day, key(GRAIN_HOUR, c, F.hour("time"))))
+            keys.append(key(last_day, GRAIN_HOUR, c, F.hour("time")))
         windows = _item_windows(cfg, blocks)
         if windows:
-            mask = F.lit(0)
+            mask = F.lit(0).cast("bigint")
             for i, w in enumerate(windows):
                 first = cfg.history_start if w == LIFETIME else cutoff - timedelta(days=w)
-                mask = mask + F.when(t >= ts(first), F.lit(1 << i)).otherwise(F.lit(0))
+                mask = mask + F.when(t >= ts(first), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
             has_item = scope & before_cutoff & _c("sku_id").isNotNull() & (mask > 0)
-            keys.append(F.when(has_item, key(GRAIN_ITEM, c, _c("sku_id") * F.lit(_WINDOW_SLOTS) + mask)))
+            keys.append(key(has_item, GRAIN_ITEM, c, mask, _c("sku_id")))
 
     # The keys of the grains each event feeds; an absent grain is a NULL element
     # that the filter after the explode drops.
     exploded = src.select(
-        "user_id", "time", "type", scope.alias("scope"), F.explode(F.array(*keys)).alias("gk")
-    ).where(_c("gk").isNotNull())
+        "user_id", "time", "type", scope.alias("scope"), F.explode(F.array(*keys)).alias("grain")
+    ).where(_c("grain").isNotNull()).select("user_id", "time", "type", "scope", "grain.*")
 
-    cutoff_index = F.pmod(F.floor(_c("gk") / F.lit(_KIND_SLOTS)), F.lit(_CUTOFF_SLOTS))
+    cutoff_index = _c("c")
     cutoff_time = F.when(cutoff_index == 0, ts(times[0]))
     for c, cutoff in enumerate(times[1:], start=1):
         cutoff_time = cutoff_time.when(cutoff_index == c, ts(cutoff))
@@ -194,19 +197,18 @@ def grain_rows(
         F.min(hours).alias("all_last_h"),
         F.max(t >= ts(cfg.history_start)).alias("hist"),
     ]
-    grains = exploded.groupBy("user_id", "gk").agg(*aggs)
-    kind = F.pmod(_c("gk"), F.lit(_KIND_SLOTS))
-    rest = F.floor(_c("gk") / F.lit(_KIND_SLOTS))
-    k = F.floor(rest / F.lit(_CUTOFF_SLOTS)).cast("bigint")
+    grains = exploded.groupBy("user_id", "c", "gk", "k_sku").agg(*aggs)
+    kind = _c("gk").bitwiseAND((1 << _KIND_BITS) - 1)
+    k = F.shiftright("gk", _KIND_BITS)
     return grains.select(
         "user_id",
-        F.pmod(rest, F.lit(_CUTOFF_SLOTS)).cast("int").alias("c"),
+        "c",
         kind.cast("int").alias("g"),
         F.when(kind == GRAIN_DAY, k.cast("int")).alias("k_days"),
         F.when(kind == GRAIN_HOUR, k.cast("int")).alias("k_hour"),
-        F.when(kind == GRAIN_ITEM, F.floor(k / F.lit(_WINDOW_SLOTS)).cast("bigint")).alias("k_sku"),
-        F.when(kind == GRAIN_ITEM, F.pmod(k, F.lit(_WINDOW_SLOTS)).cast("int")).alias("k_mask"),
-        *[c for c in grains.columns if c not in ("user_id", "gk")],
+        "k_sku",
+        F.when(kind == GRAIN_ITEM, k).alias("k_mask"),
+        *[c for c in grains.columns if c not in ("user_id", "c", "gk", "k_sku")],
     )
 
 
@@ -363,7 +365,7 @@ def _item_rollup(grains: DataFrame, cfg: Config, blocks: Blocks) -> DataFrame:
     )]
     for i, w in enumerate(_item_windows(cfg, blocks)):
         aggs += [
-            F.expr(f"sum(CASE WHEN k_mask & {1 << i} != 0 THEN {src} END) AS w{w}_{m}")
+            F.expr(f"sum(CASE WHEN k_mask & {1 << i}L != 0 THEN {src} END) AS w{w}_{m}")
             for m, src in measures.items()
         ]
     return grains.groupBy("user_id", "c", "g", "k_days", "k_hour", "k_sku").agg(*aggs)

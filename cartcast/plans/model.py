@@ -85,25 +85,26 @@ def sentinel_fill(cfg: Config = DEFAULT) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-def min_instances(min_child_weight: float, rows: int | None = None) -> int:
+#: Part of the model's definition: another number gives other samples.
+FIT_PARTITIONS = 64
+
+
+def min_instances(min_child_weight: float) -> int:
     """MLlib's minimum rows per leaf for a minimum child weight (a sum of Hessians).
 
     A logistic Hessian is at most 1/4, so a leaf needs at least 4x the weight in
-    rows; on tiny inputs the bound is relaxed so that trees can still split.
+    rows, whatever the size of the table.
     """
-    n = max(1, int(round(4 * min_child_weight)))
-    if rows is not None:
-        n = max(1, min(n, rows // 20))
-    return n
+    return max(1, int(round(4 * min_child_weight)))
 
 
-def propensity_estimator(params: ModelParams, cfg: Config = DEFAULT, rows: int | None = None) -> Pipeline:
+def propensity_estimator(params: ModelParams, cfg: Config = DEFAULT) -> Pipeline:
     gbt = GBTClassifier(
         featuresCol=VECTOR_COL,
         labelCol="label",
         weightCol="weight",
         maxDepth=params.max_depth,
-        minInstancesPerNode=min_instances(params.min_child_weight, rows),
+        minInstancesPerNode=min_instances(params.min_child_weight),
         maxIter=params.max_iter,
         stepSize=params.step_size,
         seed=params.seed,
@@ -117,10 +118,14 @@ def propensity_estimator(params: ModelParams, cfg: Config = DEFAULT, rows: int |
 
 
 def train_propensity_model(train: DataFrame, params: ModelParams, cfg: Config = DEFAULT) -> PipelineModel:
-    """Fit the class-weighted boosted-tree classifier on a training table."""
+    """Fit the class-weighted boosted-tree classifier on a training table.
+
+    The rows are dealt out and sorted by user first: MLlib draws a sample of them to
+    choose split points, so only a fixed order gives the same model for the same table.
+    """
     neg, pos = class_totals(train)
     weighted = class_weights(train, cfg, (neg, pos)).withColumn("label", F.col("label").cast("double"))
-    return propensity_estimator(params, cfg, neg + pos).fit(weighted)
+    return propensity_estimator(params, cfg).fit(weighted.repartition(FIT_PARTITIONS, "user_id").sortWithinPartitions("user_id"))
 
 
 def score_users(model: PipelineModel, table: DataFrame) -> DataFrame:

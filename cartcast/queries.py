@@ -61,12 +61,12 @@ from cartcast.sources.submission import write_submission
 
 T = TRAIN_CUTOFF
 
-_NO_BLOCKS = Blocks(day_windows=False, hour_windows=False, lifetime=False, all_category=False)
+_NO_BLOCKS = Blocks(day_windows=False, hour_windows=False, lifetime=False, all_category=False, population=False)
 LIFETIME_ONLY = replace(_NO_BLOCKS, lifetime=True)
 ALL_CATEGORY_ONLY = replace(_NO_BLOCKS, all_category=True)
 DAY_WINDOWS_ONLY = replace(_NO_BLOCKS, day_windows=True)
 HOUR_WINDOWS_ONLY = replace(_NO_BLOCKS, hour_windows=True)
-WINDOWS_ONLY = replace(_NO_BLOCKS, day_windows=True, hour_windows=True)
+WINDOWS_ONLY = replace(_NO_BLOCKS, day_windows=True, hour_windows=True, population=True)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +437,7 @@ def _backtest_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's 710 selected users, each marked hit when they buy in the evaluation window."""
     selected = _baseline_top(spark, data_dir, BACKTEST_CUTOFF, BACKTEST_TOP_K)
-    return _match_predictions(selected, _backtest_truth(spark, data_dir), BACKTEST_TOP_K)
+    return _match_predictions(selected, _backtest_truth(spark, data_dir))
 
 
 def f11_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,10 @@ def validate_action_schema(schema: T.StructType, source: str) -> T.StructType:
 
 def whole_number_id(col: Column, dtype: T.DataType) -> Column:
     """A user id as bigint.  Float-formatted ids (`200123.0`) map to the same integer;
-    an id with a fractional part is invalid and becomes NULL."""
+    an id with a fractional part or that is no number is invalid and becomes NULL."""
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return col.cast("bigint")
-    as_decimal = col.cast("decimal(38,6)") if not isinstance(dtype, T.DoubleType) else col
+    as_decimal = col if isinstance(dtype, T.DoubleType) else col.try_cast("decimal(38,6)")
     return F.when(as_decimal == F.floor(as_decimal), F.floor(as_decimal).cast("bigint"))
 
 

@@ -128,7 +128,7 @@ def test_selection_and_f11(spark, golden_log, k, selected, metrics):
     got = (row["hits"], row["predicted"], row["actual"], row["precision"], row["recall"], row["f11"])
     assert got[:3] == metrics[:3]
     assert got[3:] == pytest.approx(metrics[3:])
-    hits = {r["user_id"]: r["hit"] for r in match_predictions(top_k_users(scores, k), truth, k).collect()}
+    hits = {r["user_id"]: r["hit"] for r in match_predictions(top_k_users(scores, k), truth).collect()}
     assert hits == {u: u == 1 for u in selected}
 
 
