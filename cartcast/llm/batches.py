@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -24,6 +26,24 @@ def joined_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, limits - limits[0]
 
 
+def packed_texts(texts: DataFrame) -> DataFrame:
+    """`texts` with its column `text` (without nulls) as compressed binary, for texts that cross the network."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = pa.array([zlib.compress(text.encode(), 1) for text in batch.column(at).to_pylist()], pa.binary())
+            yield batch.set_column(at, "text", texts)
+
+    kinds = ", ".join(f"`{f.name}` {'binary' if f.name == 'text' else f.dataType.simpleString()}" for f in texts.schema)
+    return texts.mapInArrow(pack, kinds)
+
+
+def unpacked_texts(packed: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of texts that `packed_texts` has compressed."""
+    return pa.array([zlib.decompress(text) for text in packed.to_pylist()], pa.binary())
+
+
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """A list column with one array per row."""
     limits = np.cumsum([0, *map(len, values)]).astype(np.int32)

@@ -14,7 +14,6 @@ the question. So one frequent word or pair costs no more than a rare one.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import mixed
+from cartcast.llm.batches import mixed, packed_texts, unpacked_texts
 from cartcast.llm.shingles import word_fingerprints
 
 #: Bytes of text that are counted and scored together.
@@ -49,7 +48,7 @@ class GroupTokens(NamedTuple):
         rows, words = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         first = 0
         for at in range(0, len(texts), 500):
-            part = pa.array([zlib.decompress(text) for text in texts.slice(at, 500).to_pylist()], pa.binary())
+            part = unpacked_texts(texts.slice(at, 500))
             found, limits = word_fingerprints(part)
             words.append(np.insert(found, limits[1:], _END))
             rows.append(np.repeat(np.arange(first, first + len(part)), np.diff(limits) + 1))
@@ -115,12 +114,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     groups = size // GROUP_BYTES + 1
     ranges = 1 << int(groups).bit_length()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([zlib.compress(text.encode(), 1) for text in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts, batch.column(2)], names=["id", "text", "train"])
-
-    texts = texts.mapInArrow(pack, f"id {kind}, text binary, train boolean")  # texts cross the network twice
+    texts = packed_texts(texts)  # they cross the network twice
     limits = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
 
