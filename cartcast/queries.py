@@ -12,6 +12,7 @@ the shared folder named by `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -56,8 +57,10 @@ from cartcast.sources.actions import (
 from cartcast.sources.actions import materialize_scope as _materialize_scope
 from cartcast.sources.profiles import ingest_user_profiles as _ingest_user_profiles
 from cartcast.sources.profiles import profiles_path, read_profiles
-from cartcast.sources.snapshots import read_snapshot, write_snapshot
+from cartcast.sources.snapshots import read_snapshot, replace_window
 from cartcast.sources.submission import write_submission
+from cartcast.streaming.daily_activity import current_daily_activity, start_daily_activity
+from cartcast.streaming.ingest import read_ingested_log, start_action_ingest
 
 T = TRAIN_CUTOFF
 
@@ -346,8 +349,13 @@ def five_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _run_store(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """A folder of its own for each run, so that runs over the same data do not replace each other's tables."""
+    return ds.table_store(spark, data_dir, f"{kind}/{uuid.uuid4().hex}")
+
+
 def _store(spark: SparkSession, data_dir: str) -> str:
-    return ds.table_store(spark, data_dir, "model_tables")
+    return _run_store(spark, data_dir, "model_tables")
 
 
 def training_table(spark: SparkSession, data_dir: str, cutoff: datetime = T) -> DataFrame:
@@ -507,7 +515,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the monthly exports and write the clean log partitioned by date, with a quarantine."""
-    root = ds.table_store(spark, data_dir, "ingest")
+    root = _run_store(spark, data_dir, "ingest")
     return _ingest_action_log(
         spark, export_paths(data_dir), os.path.join(root, "actions"), os.path.join(root, "quarantine")
     )
@@ -515,13 +523,13 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the profile key and write the profile table."""
-    out = ds.table_store(spark, data_dir, "profiles")
+    out = _run_store(spark, data_dir, "profiles")
     return _ingest_user_profiles(spark, profiles_path(data_dir), out)
 
 
 def materialize_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the in-scope log once, without the category, partitioned by date."""
-    out = ds.table_store(spark, data_dir, "scope_log")
+    out = _run_store(spark, data_dir, "scope_log")
     return _materialize_scope(_log(spark, data_dir), out, DEFAULT.scope_category)
 
 
@@ -531,14 +539,32 @@ TRUTH_SNAPSHOT_SCHEMA = "window_end timestamp_ntz, user_id bigint, window_start
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the purchase truth of two windows (the second twice) and return the whole snapshot."""
     log = _log(spark, data_dir)
-    path = ds.table_store(spark, data_dir, "truth_snapshots")
+    path = _run_store(spark, data_dir, "truth_snapshots")
     first = (BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF)
     second = (BACKTEST_CUTOFF, BACKTEST_CUTOFF + timedelta(days=5))
     for start, end in (first, second, second):
         truth = ds.purchase_truth(log, start, end).select(
             F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("window_end"),
             "user_id",
-            F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("window_start"),
         )
-        write_snapshot(truth, path, "window_start")
+        replace_window(truth, path, "window_start", start.strftime("%Y-%m-%d %H:%M:%S"))
     return read_snapshot(spark, path, TRUTH_SNAPSHOT_SCHEMA).select("window_start", "window_end", "user_id")
+
+
+# ---------------------------------------------------------------------------
+# Streams over the exports where they lie
+# ---------------------------------------------------------------------------
+
+
+def stream_ingest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log, ingested as a stream of the export files that have arrived."""
+    root = _run_store(spark, data_dir, "ingest_stream")
+    start_action_ingest(spark, f"{data_dir}/actions_*.parquet", f"{root}/log", f"{root}/quarantine", f"{root}/progress").awaitTermination()
+    return read_ingested_log(spark, f"{root}/log")
+
+
+def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day the counts of each action type, kept current by a stream of the export files."""
+    root = _run_store(spark, data_dir, "daily_stream")
+    start_daily_activity(spark, f"{data_dir}/actions_*.parquet", f"{root}/partials", f"{root}/progress").awaitTermination()
+    return current_daily_activity(spark, f"{root}/partials")

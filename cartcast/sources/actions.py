@@ -81,8 +81,8 @@ def whole_number_id(col: Column, dtype: T.DataType) -> Column:
     return F.when(as_decimal == F.floor(as_decimal), F.floor(as_decimal).cast("bigint"))
 
 
-def read_action_export(spark: SparkSession, path: str, source: str, fmt: str = "parquet") -> DataFrame:
-    """Read one export by column name with an explicit, validated schema.
+def read_action_export(spark: SparkSession, path: str | list[str], source: str, fmt: str = "parquet") -> DataFrame:
+    """Read one export (a path, or the paths of its files) by column name with an explicit, validated schema.
 
     Returns the five log columns, typed as in the clean log, plus `source` and
     `invalid_user_id` (true when a present id is not a whole number).

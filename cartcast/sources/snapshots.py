@@ -9,6 +9,7 @@ partition pruning instead of recomputing it.
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ def write_snapshot(df: DataFrame, path: str, partition_cols: list[str] | str) ->
     )
 
 
+def replace_window(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace one window of the snapshot at `path` by `df`; without rows the window becomes empty."""
+    folder = f"{column}={quote(value, safe=' ')}"
+    df.drop(column).write.mode("overwrite").parquet(os.path.join(path, folder))
+
+
 def read_snapshot(spark: SparkSession, path: str, schema=None, **equals) -> DataFrame:
     """Read a snapshot, optionally keeping only the partitions whose columns equal `equals`."""
     reader = spark.read

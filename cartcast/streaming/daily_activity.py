@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartcast.config import DEFAULT, Config
 from cartcast.operators.activity import user_day_activity
 from cartcast.sources.actions import clean_rows
-from cartcast.streaming.ingest import arriving_files, batch_dir, new_exports
+from cartcast.streaming.ingest import MAX_FILES, arriving_files, batch_dir, new_exports
 
 KEY = ["user_id", "event_date"]
 
@@ -40,7 +40,7 @@ def start_daily_activity(
     checkpoint_dir: str,
     cfg: Config = DEFAULT,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> StreamingQuery:
     """Start the stream that adds each batch's user-day counts to the partial store."""
 

@@ -1,6 +1,6 @@
 """Streaming ingest of arriving action exports into the clean, date-partitioned log.
 
-Exports land as files in a landing folder.  Their physical schemas differ (one
+Exports land in a landing folder, each as one file or as a folder of part files.  Their physical schemas differ (one
 month stores user ids as floats), so no single streaming schema can read them
 all.  The stream therefore tracks *which files arrived* (a `binaryFile` source
 that selects only the path, so file contents are never loaded by it), and each
@@ -17,9 +17,9 @@ them).  Readers see the union of all batch folders, partitioned by event date.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,18 +27,22 @@ from cartcast.sources.actions import (
     PARTITIONED_LOG_SCHEMA,
     clean_rows,
     quarantined_rows,
-    read_action_exports,
+    read_action_export,
     with_event_date,
 )
 
+#: Files of one micro-batch at most; the others follow in the next ones.
+MAX_FILES = 1000
+
 
 def arriving_files(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the paths of files arriving in `landing_dir`."""
+    """A stream of the paths of files arriving in `landing_dir` (a folder or a glob pattern) or in folders below it."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", True)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -51,6 +55,12 @@ def source_name(path: str) -> str:
     return name[: -len(".parquet")] if name.endswith(".parquet") else name
 
 
+def export_path(path: str) -> str:
+    """The export a data file belongs to: the file itself, or the `.parquet` folder that holds it."""
+    folder = os.path.dirname(path)
+    return folder if folder.endswith(".parquet") else path
+
+
 def new_exports(batch: DataFrame) -> DataFrame | None:
     """The rows of the files listed in one micro-batch, read by name with validated schemas.
 
@@ -59,7 +69,11 @@ def new_exports(batch: DataFrame) -> DataFrame | None:
     paths = sorted(r["path"] for r in batch.select("path").collect())
     if not paths:
         return None
-    return read_action_exports(batch.sparkSession, {source_name(p): p for p in paths})
+    files: dict[str, list[str]] = {}
+    for path in paths:
+        files.setdefault(export_path(path), []).append(path)
+    frames = [read_action_export(batch.sparkSession, parts, source_name(export)) for export, parts in files.items()]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -73,7 +87,7 @@ def start_action_ingest(
     quarantine_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> StreamingQuery:
     """Start the ingest stream.  `available_now` processes what has arrived and stops."""
 
@@ -106,7 +120,3 @@ def read_ingested_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def read_ingested_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine_dir).drop("batch")
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -16,7 +16,7 @@ from cartcast.sources.actions import (
     read_action_exports,
 )
 from cartcast.sources.profiles import ProfileKeyError, ingest_user_profiles
-from cartcast.sources.snapshots import read_snapshot, write_snapshot
+from cartcast.sources.snapshots import read_snapshot, replace_window, write_snapshot
 from cartcast.sources.submission import write_submission
 
 
@@ -94,6 +94,16 @@ def test_snapshot_rewrite_replaces_only_its_window(spark, scratch_dir):
     assert [r["user_id"] for r in read_snapshot(spark, path, w="2016-04-09").collect()] == [3]
 
 
+def test_a_window_can_be_replaced_by_an_empty_one(spark, scratch_dir):
+    path, windows = os.path.join(scratch_dir, "snap"), ("2016-04-04 00:00:00", "2016-04-09 00:00:00")
+    rows = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    for window in windows:
+        replace_window(rows, path, "w", window)
+    replace_window(rows.where("user_id > 2"), path, "w", windows[0])
+    left = read_snapshot(spark, path, "user_id bigint, w timestamp_ntz").collect()
+    assert sorted((r["user_id"], str(r["w"])) for r in left) == [(1, windows[1]), (2, windows[1])]
+
+
 def test_submission_csv_has_header_and_no_index(spark, scratch_dir):
     path = os.path.join(scratch_dir, "sub")
     write_submission(spark.createDataFrame([(5, -1), (3, -1)], "user_id bigint, sku_id bigint"), path)

@@ -80,3 +80,17 @@ def test_daily_activity_stream_equals_batch(spark, sf_small, scratch_dir):
     assert datetime(2016, 1, 30).date() <= got.agg({"event_date": "min"}).first()[0]
     latest = got.agg({"event_date": "max"}).first()[0]
     assert settled_before(spark, parts, lateness_days=3) == latest - timedelta(days=3)
+
+
+def test_exports_stored_as_folders_are_streamed_whole(spark, sf_small, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    _arrive(sf_small, landing, "actions_2016_02")
+    for name in ("actions_2016_03", "actions_2016_04"):
+        spark.read.parquet(export_paths(sf_small)[name]).repartition(3).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    log_dir, q_dir, ckpt = (os.path.join(scratch_dir, d) for d in ("log", "q", "ckpt"))
+    for _ in range(2):  # the second start finds nothing new
+        start_action_ingest(spark, landing, log_dir, q_dir, ckpt, max_files_per_trigger=4).awaitTermination()
+    batch = ingest_action_log(spark, export_paths(sf_small), os.path.join(scratch_dir, "blog"), os.path.join(scratch_dir, "bq"))
+    assert _bag(read_ingested_log(spark, log_dir)) == _bag(batch)
+    sources = {r["source"] for r in read_ingested_quarantine(spark, q_dir).select("source").distinct().collect()}
+    assert sources <= set(export_paths(sf_small))
