@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.batches import lists, mixed, slices
 from cartcast.llm.components import label_components
 from cartcast.llm.shingles import shingle_sets
+from cartcast.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -115,7 +116,7 @@ def _links_between_components(texts: DataFrame, unsettled: DataFrame, words: int
     overlaps = unsettled.join(first, "band").select(F.col("id").alias("a"), "b").distinct()
     documents = unsettled.groupBy("id").agg(F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside"))
     groups = label_components(documents.select(F.col("id").alias("node")), overlaps).toDF("id", "group")
-    placed = documents.join(groups, "id").checkpoint()
+    placed = stored(documents.join(groups, "id"))
     tiles = placed.groupBy("group").agg(F.ceil(F.count_if("outside") / TILE_DOCUMENTS).cast("int").alias("rows"), F.ceil(F.count("*") / TILE_DOCUMENTS).cast("int").alias("columns"))
 
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
@@ -157,13 +158,13 @@ def near_duplicates(
     Other columns are not carried.
     """
     texts = _texts(docs, id_col, text_col)
-    sketches = _sketches(texts, shingle_words).checkpoint()
-    same = sketches.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("first")).checkpoint()
+    sketches = stored(_sketches(texts, shingle_words))
+    same = stored(sketches.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("first")))
     copies = sketches.where("n > 0").select("id", "n", "f1", "f2").join(same, ["n", "f1", "f2"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     firsts = sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi")
     placed = firsts.select("id", "n", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = placed.join(shared, "band").checkpoint()
+    members = stored(placed.join(shared, "band"))
     nodes = members.select(F.col("id").alias("node")).distinct()
 
     degree = members.groupBy("id").agg(F.sum("members").alias("degree"))
@@ -176,7 +177,7 @@ def near_duplicates(
     links = _confirmed(texts, best, shingle_words, percent).checkpoint()
 
     placed_in = label_components(nodes, links).withColumnRenamed("node", "id")
-    labelled = members.select("band", "id").join(placed_in, "id").checkpoint()
+    labelled = stored(members.select("band", "id").join(placed_in, "id"))
     by_part = labelled.groupBy("band", "component").agg(F.count("*").alias("part"))
     main = by_part.groupBy("band").agg(F.max(F.struct("part", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     unsettled = labelled.join(main.select("band", F.col("main.component").alias("main")), "band")
