@@ -54,6 +54,7 @@ ORACLE_SQL: dict[str, str] = {
     "backtest_training_set": plans.BACKTEST_TRAINING_SET,
     "backtest_scoring_set": plans.BACKTEST_SCORING_SET,
     "stage_counts": plans.STAGE_COUNTS,
+    "population_coverage": plans.POPULATION_COVERAGE,
     "ingest_action_log": sources.CLEAN_LOG,
     "stream_ingest_actions": sources.CLEAN_LOG,
     "ingest_user_profiles": sources.PROFILES,

@@ -41,6 +41,28 @@ def purchase_truth(log: DataFrame, start: datetime, end: datetime, cfg: Config =
     return scoped.where(F.col("type") == F.lit(cfg.purchase_type)).select("user_id")
 
 
+def population_coverage(log: DataFrame, first: datetime, last: datetime, cfg: Config = DEFAULT) -> DataFrame:
+    """For every midnight from `first` to `last`, how many of the horizon's buyers the population holds.
+
+    That share bounds the recall of any selection from the population. Events are reduced to
+    one row per user and day before each day is dealt to the cutoffs whose windows hold it.
+    """
+    events = slice_scope(log, first - timedelta(days=cfg.population_days), last + timedelta(days=cfg.horizon_days), cfg)
+    days = events.groupBy("user_id", F.to_date("time").alias("day")).agg(F.max(F.col("type") == cfg.purchase_type).alias("bought"))
+    offsets = F.sequence(F.when(F.col("bought"), 1 - cfg.horizon_days).otherwise(1), F.lit(cfg.population_days))
+    dealt = days.select("user_id", "day", "bought", F.explode(offsets).alias("later"))
+    users = dealt.groupBy(F.date_add("day", F.col("later")).alias("cutoff"), "user_id").agg(
+        F.max(F.col("later") > 0).alias("active"), F.max(F.col("later") <= 0).alias("buys")
+    )
+    counts = users.groupBy("cutoff").agg(
+        F.count_if("active").alias("population"), F.count_if("buys").alias("buyers"), F.count_if(F.col("active") & F.col("buys")).alias("covered_buyers")
+    )
+    cutoffs = log.sparkSession.range((last - first).days + 1).select(F.date_add(F.lit(first.date()), F.col("id").cast("int")).alias("cutoff"))
+    found = cutoffs.join(counts, "cutoff", "left").fillna(0)
+    ceiling = F.when(F.col("buyers") > 0, F.col("covered_buyers") / F.col("buyers")).otherwise(0.0)
+    return found.withColumn("recall_ceiling", ceiling)
+
+
 def attach_labels(pop: DataFrame, labels: DataFrame) -> DataFrame:
     """Population users labelled 1 if they buy in the horizon, else 0; outside buyers are dropped."""
     return pop.join(labels, "user_id", "left").select(

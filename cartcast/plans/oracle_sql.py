@@ -277,3 +277,13 @@ STAGE_COUNTS = with_log(
       (SELECT COUNT(DISTINCT user_id) FROM {_scope(_ts("2016-04-16", "30 DAY"), _ts("2016-04-16"))} s) AS scoring_population,
       LEAST(1000, (SELECT COUNT(DISTINCT user_id) FROM {_scope(_ts("2016-04-16", "30 DAY"), _ts("2016-04-16"))} s)) AS submission_rows"""
 )
+
+POPULATION_COVERAGE = with_log(
+    f"""SELECT CAST(t AS DATE) AS cutoff, COUNT(*) FILTER (active) AS population, COUNT(*) FILTER (buys) AS buyers,
+      COUNT(*) FILTER (active AND buys) AS covered_buyers,
+      COALESCE(COUNT(*) FILTER (active AND buys) / NULLIF(COUNT(*) FILTER (buys), 0), 0.0) AS recall_ceiling
+    FROM (SELECT t, user_id, BOOL_OR(time < t) AS active, BOOL_OR(time >= t AND "type" = 4) AS buys
+      FROM generate_series(TIMESTAMP '2016-03-02', {_ts(T)}, INTERVAL 1 DAY) c(t)
+      LEFT JOIN {_scope(_ts("2016-02-01"), _ts("2016-04-16"))} s ON time >= t - INTERVAL 30 DAY AND time < t + INTERVAL 5 DAY
+      GROUP BY t, user_id) GROUP BY t"""
+)

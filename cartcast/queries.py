@@ -551,6 +551,11 @@ def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, path, TRUTH_SNAPSHOT_SCHEMA).select("window_start", "window_end", "user_id")
 
 
+def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recall that no model can pass, at every cutoff with full windows on both sides."""
+    return ds.population_coverage(_log(spark, data_dir), DEFAULT.history_start + timedelta(days=DEFAULT.population_days), T)
+
+
 # ---------------------------------------------------------------------------
 # Streams over the exports where they lie
 # ---------------------------------------------------------------------------

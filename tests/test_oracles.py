@@ -10,7 +10,6 @@ from cartcast import queries
 from cartcast.oracles import ORACLE_SQL
 from tests.compare import assert_same, duck
 
-# Stream jobs need arriving files; tests/test_streaming.py covers them.
 BATCH_JOBS = sorted(n for n in ORACLE_SQL if hasattr(queries, n))
 
 
@@ -29,7 +28,7 @@ ODD_JOBS = [
     "slice_scope", "distinct_users", "item_count_variance", "buy_days", "distinct_items", "purchase_recency",
     "conversion_ratios", "user_day_activity", "lifetime_features", "all_category_features",
     "multi_window_features", "attach_labels", "profile_features", "recode_age", "training_set",
-    "top_k_users", "f11_score", "ingest_action_log",
+    "top_k_users", "f11_score", "ingest_action_log", "population_coverage",
 ]
 
 
