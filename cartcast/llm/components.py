@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoints, and neither nodes nor edges reach the driver.
     """
     links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("a IS NOT NULL AND b IS NOT NULL AND u != v")
-    links, before = links.distinct().checkpoint(), None
+    links, before = links.distinct().checkpoint(), (0, None)
     while (now := links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != before:
         before = now
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

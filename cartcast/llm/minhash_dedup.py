@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.batches import lists, mixed, slices
-from cartcast.llm.components import label_components
+from cartcast.llm.components import connected_components, label_components
 from cartcast.llm.shingles import shingle_sets
 from cartcast.llm.storage import stored
 
@@ -105,7 +105,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) ->
 
 
 def _links_between_components(texts: DataFrame, unsettled: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links that join components: (a, b).
+    """Pairs of components (a, b) that some link joins.
 
     `unsettled` has the members (band, id, component, main) of the bands that hold more than
     one component. Bands that overlap form a group. In each group the documents outside a
@@ -128,19 +128,19 @@ def _links_between_components(texts: DataFrame, unsettled: DataFrame, words: int
 
     def compare(table: pa.Table) -> pa.Table:
         asks = np.asarray(table.column("asks"))
-        ids, components = (np.asarray(table.column(c)) for c in ("id", "component"))
+        components = np.asarray(table.column("component"))
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         rest = np.flatnonzero(~asks)
         known, places = np.unique(np.concatenate([sets[i] for i in rest]), return_inverse=True)
         sizes = np.array([len(sets[i]) for i in rest])
-        starts, found = np.cumsum(sizes) - sizes, []
+        starts, found = np.cumsum(sizes) - sizes, set()
         for i in np.flatnonzero(asks):
             at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
             has = np.zeros(len(known), np.int64)
             has[at[known[at] == sets[i]]] = 1
             shared = np.add.reduceat(has[places], starts)
-            similar = rest[(100 * shared >= percent * (sizes + len(sets[i]) - shared)) & (components[rest] != components[i])]
-            found += [(ids[i], ids[j]) for j in similar[np.unique(components[similar], return_index=True)[1]]]
+            similar = components[rest[100 * shared >= percent * (sizes + len(sets[i]) - shared)]]
+            found.update((components[i], other) for other in np.unique(similar) if other != components[i])
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return asking.unionByName(asked).join(sets, "id").groupBy("group", "row", "column").applyInArrow(compare, "a long, b long")
@@ -154,13 +154,12 @@ def near_duplicates(
     Two documents are linked if their sets of word shingles have at least `percent` of
     their union in common. `component_id` is the smallest id reachable over links, and the
     document that has it is `kept`. Null and empty texts have no shingles and no links. Ids
-    are integers; rows that repeat an id get one result row each, and links hold for the id.
-    Other columns are not carried.
+    are integers and stand for one text each; repeated rows get one result row each. Other
+    columns are not carried.
     """
     texts = _texts(docs, id_col, text_col)
     sketches = stored(_sketches(texts, shingle_words))
     same = stored(sketches.where("n > 0").groupBy("n", "f1", "f2").agg(F.min("id").alias("first")))
-    copies = sketches.where("n > 0").select("id", "n", "f1", "f2").join(same, ["n", "f1", "f2"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     firsts = sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi")
     placed = firsts.select("id", "n", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
@@ -183,6 +182,8 @@ def near_duplicates(
     unsettled = labelled.join(main.select("band", F.col("main.component").alias("main")), "band")
     more = _links_between_components(texts, unsettled, shingle_words, percent)
 
-    sizes = sketches.select(F.col("id").alias("node"), F.col("n").alias("n_shingles"))
-    found = label_components(sizes, copies.unionByName(links).unionByName(more))
-    return found.select(F.col("node").alias(id_col), "n_shingles", F.col("component").alias("component_id"), (F.col("node") == F.col("component")).alias("kept"))
+    joined = connected_components(more).toDF("component", "whole")
+    whole = placed_in.join(joined, "component", "left").select(F.col("id").alias("first"), F.coalesce("whole", "component").alias("whole"))
+    of_copies = same.join(whole, "first", "left").select("n", "f1", "f2", F.coalesce("whole", "first").alias("whole"))
+    found = sketches.join(of_copies, ["n", "f1", "f2"], "left").select("id", "n", F.coalesce("whole", "id").alias("component"))
+    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))

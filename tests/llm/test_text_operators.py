@@ -73,6 +73,26 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert found == {i: (len(sets[i]), parent[i], parent[i] == i) for i in sets}
 
 
+def test_chains_of_near_duplicates_equal_all_pairs(spark):
+    # Made-up families: each text differs from an earlier one of its family by a few words, so links form chains.
+    rng, texts = random.Random(3), [made_up_text(20 + f, 60).split() for f in range(4)]
+    for i in range(4, 200):
+        text = list(texts[rng.randrange(i % 4, i, 4)])
+        for _ in range(rng.randint(0, 5)):
+            text[rng.randrange(60)] = f"new{rng.randrange(1000)}"
+        texts.append(text)
+    ids = rng.sample(range(1000), 200)
+    sets = [{*zip(t, t[1:], strict=False)} for t in texts]
+    component = dict(enumerate(ids))
+    links = [(a, b) for a in range(200) for b in range(200) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in range(200):
+        for a, b in links:
+            component[a] = min(component[a], component[b])
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in zip(ids, texts, strict=True)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(table, shingle_words=2).collect()}
+    assert found == {ids[a]: c for a, c in component.items()} and 4 < len(set(found.values())) < 150
+
+
 def test_repeated_spans_equal_brute_force(docs):
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
     seen = Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
