@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BOILERPLATE_RATIO = 0.1
+#: Well below the rate of the boilerplate it is meant for, so that chance does not decide which sites lose a line.
+BOILERPLATE_RATIO = 0.05
 LEAST_PAGES = 5
 
 

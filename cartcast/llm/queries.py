@@ -50,7 +50,7 @@ def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over a tenth of its pages."""
+    """Every document without the lines that its source repeats on over a twentieth of its pages."""
     return drop_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "source", "n_lines", "n_dropped", "text")
 
 

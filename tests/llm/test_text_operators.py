@@ -131,6 +131,12 @@ def test_boilerplate_lines_go_by_site(spark):
     assert (found[50].text, found[52].text, found[51].text, found[51].n_lines) == ("menu\nx", "menu\ny", None, 0)
 
 
+def test_lines_on_a_twelfth_of_the_pages_are_boilerplate(spark):
+    rows = [(i, f"own {i}" + "\nmenu" * (i < 8) + "\nYes." * (i % 25 == 0), "a") for i in range(100)]
+    found = drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text.replace("\nmenu", "") for i, text, _ in rows}
+
+
 def test_url_rules(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/")] + [UrlRule("block", f"host{i}.org") for i in range(20)]
     urls = {1: "http://A.Example.NET/en/1?x", 2: "http://example.net/de/", 3: "http://a.com/x.net/", 4: None, 5: "no url", 6: "http://example.net?q", 7: "https://w.host19.org/", 8: "http://xnet/"}
