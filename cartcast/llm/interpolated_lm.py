@@ -26,8 +26,6 @@ from cartcast.llm.shingles import word_fingerprints
 
 #: Bytes of text that are counted and scored together.
 GROUP_BYTES = 6_000_000
-#: The weights are learnt from the training texts of one group in this many; counts come from all of them.
-LEARN_FROM = 10
 _END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text, which is also the context of its first word
 _ROUNDS = 50
 _STEPS = 10  # estimates are told apart to a tenth of a power of ten when weights are learnt
@@ -114,7 +112,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     groups = size // GROUP_BYTES + 1
     ranges = 1 << int(groups).bit_length()
 
-    texts = packed_texts(texts)  # they cross the network twice
+    texts = packed_texts(texts)  # they cross the network three times
     limits = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
 
@@ -150,15 +148,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         context = total[tokens.context] - tokens.own(tokens.context)
         with np.errstate(divide="ignore"):
             estimates = [np.log10(np.maximum(x, 0) / np.maximum(of, 1)) for x, of in ((pair, context), (word, n_train))]
-        cells = np.column_stack([_bucket(context), *(np.where(np.isfinite(e), np.round(_STEPS * e), _NEVER) for e in estimates)]).astype(np.int64)
-        cells, n = np.unique(cells[np.asarray(table.column("train"))[tokens.text]], axis=0, return_counts=True)
-        return pa.table({"bucket": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": n})
+        pair, word = (np.where(np.isfinite(e), np.round(_STEPS * e), _NEVER).astype(np.int64) for e in estimates)
+        cells = (_bucket(context) * 1000 - pair) * 1000 - word  # one number for all three, as no estimate is above 1
+        cells, n = np.unique(cells[np.asarray(table.column("train"))[tokens.text]], return_counts=True)
+        return pa.table({"bucket": cells // 1_000_000, "pair": -(cells // 1000 % 1000), "word": -(cells % 1000), "n": n})
 
+    answered = grouped.groupBy("group").cogroup(answers.where("group >= 0").groupBy("group"))
     even = 1 / (n_words + 1)
     weights = np.tile([0.3, 0.6, 0.1] if n_train else [0.0, 0.0, 1.0], (64, 1))
     if n_train:
-        some = grouped.where(F.col("group") % LEARN_FROM == 0).groupBy("group").cogroup(answers.where(f"group % {LEARN_FROM} = 0").groupBy("group"))
-        cells = some.applyInArrow(held_out, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+        cells = answered.applyInArrow(held_out, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
         for bucket, seen in cells.groupby("bucket"):
             estimates = [np.where(seen[c] == _NEVER, 0.0, 10.0 ** (seen[c] / _STEPS)) for c in ("pair", "word")]
             weights[bucket] = learn_weights(np.column_stack([*estimates, np.full(len(seen), even)]), seen["n"].to_numpy(float))
@@ -173,5 +172,4 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         base = summed(np.log10((word + 1) / (n_train + n_words + 1)))
         return pa.table({"id": table.column("id"), "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(table), n_train), "base_score": base, "score": summed(model)})
 
-    scored = grouped.groupBy("group").cogroup(answers.where("group >= 0").groupBy("group"))
-    return scored.applyInArrow(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
+    return answered.applyInArrow(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)

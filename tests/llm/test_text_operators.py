@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from cartcast.llm import interpolated_lm
 from cartcast.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from cartcast.llm.chat_format import format_conversations, learnt_text, read_turns
 from cartcast.llm.decontamination import find_leaks
@@ -170,6 +171,14 @@ def test_scores_of_texts(docs):
         assert r.base_score == pytest.approx(base) and r.score <= 0
 
 
+def test_scores_do_not_depend_on_how_texts_are_grouped(spark, monkeypatch):
+    rows = [(i, made_up_text(i % 7, 20 + i) + " " + made_up_text(i, 5 * (i % 9))) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 4 != 0).collect()}
+    monkeypatch.setattr(interpolated_lm, "GROUP_BYTES", 2000)
+    assert {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 4 != 0).collect()} == pytest.approx(whole)
+
+
 def test_empty_tables(docs):
     path, none = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), docs.limit(0)
     for out in (encode_texts(none, path), near_duplicates(none), remove_repeated_spans(none), drop_boilerplate(none), score_texts(none, F.lit(True)), identify_languages(none, language_profiles(none))):
