@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 #: Well below the rate of the boilerplate it is meant for, so that chance does not decide which sites lose a line.
 BOILERPLATE_RATIO = 0.05
-LEAST_PAGES = 5
+LEAST_PAGES = 2
 
 
 def boilerplate_lines(
     docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
 ) -> DataFrame:
-    """Per site, the lines on more than `ratio` of its pages: site, line_hash, n_pages, site_pages.
+    """Per site, the lines on clearly more than `ratio` of its pages: site, line_hash, n_pages, site_pages.
 
-    A page counts a line once. Lines on fewer than `least_pages` pages are never
-    boilerplate, whatever the site's size. Lines are known by their 64-bit hash.
+    Clearly means by more than one standard deviation, as on a site of few pages an ordinary
+    sentence passes the ratio by chance; a line on all pages needs no such margin. Lines on
+    fewer than `least_pages` pages are never boilerplate. A page counts a line once, and
+    pages with the same lines count as one, so a copied page does not lose its text. Lines
+    are known by their 64-bit hash.
     """
-    pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).where("site IS NOT NULL AND text IS NOT NULL")
+    hashes = F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), lambda line: F.xxhash64(line)))
+    pages = docs.select(F.col(site_col).alias("site"), hashes.alias("lines")).where("site IS NOT NULL AND lines IS NOT NULL").distinct()
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))
-    lines = pages.select("site", F.explode(hashes).alias("line_hash"))
+    lines = pages.select("site", F.explode("lines").alias("line_hash"))
     counts = lines.groupBy("site", "line_hash").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= least_pages)
-    return counts.join(totals, "site").where(F.col("n_pages") > ratio * F.col("site_pages"))
+    beyond = F.col("n_pages") - ratio * F.col("site_pages")
+    clearly = (beyond > F.sqrt(ratio * (1 - ratio) * F.col("site_pages"))) | (F.col("n_pages") == F.col("site_pages"))
+    return counts.join(totals, "site").where((beyond > 0) & clearly)
 
 
 def drop_boilerplate(

@@ -138,6 +138,15 @@ def test_lines_on_a_twelfth_of_the_pages_are_boilerplate(spark):
     assert {r.doc_id: r.text for r in found} == {i: text.replace("\nmenu", "") for i, text, _ in rows}
 
 
+def test_small_sites_lose_boilerplate_but_not_copied_pages(spark):
+    pages = {"two": ["menu\na", "menu\nb"], "ten": [f"own {i}" + "\nmenu" * (i < 4) for i in range(10)], "copies": ["x\ny", "x\ny"], "one": ["menu\nz"]}
+    pages["fifty"] = [f"own {i}" + "\nYes." * (i < 3) for i in range(50)]
+    rows = [(text, site) for site, texts in pages.items() for text in texts]
+    found = drop_boilerplate(spark.createDataFrame(rows, "text string, source string")).collect()
+    kept = [text.replace("menu\n", "").replace("\nmenu", "") if site in ("two", "ten") else text for text, site in rows]
+    assert sorted((r.source, r.text) for r in found) == sorted(zip([site for _, site in rows], kept, strict=True))
+
+
 def test_url_rules(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/")] + [UrlRule("block", f"host{i}.org") for i in range(20)]
     urls = {1: "http://A.Example.NET/en/1?x", 2: "http://example.net/de/", 3: "http://a.com/x.net/", 4: None, 5: "no url", 6: "http://example.net?q", 7: "https://w.host19.org/", 8: "http://xnet/"}
