@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 #: Well below the rate of the boilerplate it is meant for, so that chance does not decide which sites lose a line.
 BOILERPLATE_RATIO = 0.05
 LEAST_PAGES = 2
+#: Sites with more pages than this are cleaned in several parts.
+PART_PAGES = 1000
 
 
 def boilerplate_lines(
@@ -39,12 +41,20 @@ def drop_boilerplate(
     Two columns follow: `n_lines` and `n_dropped`. Texts of rows without a site and null
     texts are left alone (a null text has no lines). A page of boilerplate alone keeps an
     empty text. A site has at most (mean lines on a page / ratio) boilerplate lines, so
-    each site's list is small however many pages it has.
+    each site's list is small however many pages it has. The pages of a large site are dealt
+    into parts by a hash of the row, and each part gets the list; rows without a site are
+    dealt by their hash alone.
     """
     found = boilerplate_lines(docs, site_col, text_col, ratio, least_pages)
     by_site = found.groupBy("site").agg(F.collect_set("line_hash").alias("boilerplate"))
-    carried = docs.select(F.struct("*").alias("doc"))
-    joined = carried.join(by_site, F.col(f"doc.`{site_col}`") == F.col("site"), "left")
+    large = docs.groupBy(F.col(site_col).alias("site")).agg(F.ceil(F.count("*") / PART_PAGES).alias("parts")).where("site IS NOT NULL AND parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    lists = by_site.join(F.broadcast(large), "site", "left").select("site", "boilerplate", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+
+    hashed = F.xxhash64(*(F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()))
+    carried = docs.select(F.struct("*").alias("doc"), F.col(f"`{site_col}`").alias("site"), hashed.alias("hash")).join(F.broadcast(large), "site", "left")
+    dealt = carried.select("doc", "site", F.when(F.col("site").isNull(), F.col("hash")).otherwise(F.pmod("hash", parts)).alias("part"))
+    joined = dealt.join(lists, ["site", "part"], "left")
     split = joined.select("doc", "boilerplate", F.split(F.col(f"doc.`{text_col}`"), "\n").alias("lines"))
     remains = F.filter("lines", lambda line: ~F.array_contains("boilerplate", F.xxhash64(line)))
     kept = split.select("doc", "lines", F.when(F.col("boilerplate").isNull(), F.col("lines")).otherwise(remains).alias("kept"))

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cartcast.llm import interpolated_lm
+from cartcast.llm import interpolated_lm, line_dedup
 from cartcast.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from cartcast.llm.chat_format import format_conversations, learnt_text, read_turns
 from cartcast.llm.decontamination import find_leaks
@@ -147,6 +147,22 @@ def test_small_sites_lose_boilerplate_but_not_copied_pages(spark):
     assert sorted((r.source, r.text) for r in found) == sorted(zip([site for _, site in rows], kept, strict=True))
 
 
+def test_pages_of_a_large_site_are_dealt_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART_PAGES", 10, raising=False)
+    rows = [(i, f"menu\nown {i}", "a" if i % 3 else None) for i in range(300)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        cleaned = drop_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.doc_id: r.text for r in cleaned} == {i: f"own {i}" if site else text for i, text, site in rows}
+    assert all(len({r.task for r in cleaned if r.source == site}) > 1 for site in ("a", None))
+
+
 def test_url_rules(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/")] + [UrlRule("block", f"host{i}.org") for i in range(20)]
     urls = {1: "http://A.Example.NET/en/1?x", 2: "http://example.net/de/", 3: "http://a.com/x.net/", 4: None, 5: "no url", 6: "http://example.net?q", 7: "https://w.host19.org/", 8: "http://xnet/"}
