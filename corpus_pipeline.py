@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.byte_bpe import decode_ids, encode_texts
 from cartcast.llm.decontamination import find_leaks
-from cartcast.llm.language_id import UNDETERMINED, identify_languages, language_profiles
+from cartcast.llm.language_id import identify_languages, language_profiles
 from cartcast.llm.line_dedup import drop_boilerplate
 from cartcast.llm.minhash_dedup import near_duplicates
 from cartcast.llm.queries import rank_file, read_table
 from cartcast.sources.snapshots import workspace_dir
 
+#: Texts in one of the learnt languages score above 0.4, those in an unknown script about 0.
+LEAST_LANGUAGE_SCORE = 0.2
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in some language: those without a letter go."""
-    found = identify_languages(docs, language_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Documents whose text is near one of the labelled languages: those without a letter or in an unknown script go."""
+    found = identify_languages(docs, language_profiles(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
     return docs.join(found.select("doc_id"), "doc_id", "left_semi")
 
 
