@@ -7,6 +7,9 @@ its words. Fingerprints are indexed in five blocks: if two differ in at most 19
 of their blocks differs in at most 3, and items are filed under all such values of each
 block, so an equality join finds every pair within the radius. Candidates are then verified
 by the exact similarity of their shingles, each weighted by how often it occurs.
+
+An item too short for a shingle is one shingle of all its words, which a window of its
+length either equals or not, so such items are found by an equality join alone.
 """
 
 from __future__ import annotations
@@ -45,6 +48,17 @@ def weighted_similarity(a: str, b: str) -> Column:
     return F.expr(f"{shared} / (size({a}) + size({b}) - {shared})")
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Where documents hold items of fewer words than a shingle: doc, item, start, length, similarity; None without such items."""
+    short = items.select("item", F.size("item_words").alias("length"), F.xxhash64("item_words").alias("run")).where(F.col("length").between(1, SHINGLE_WORDS - 1)).distinct()
+    lengths = [r.length for r in short.select("length").distinct().collect()]
+    if not lengths:
+        return None
+    runs = lambda n: F.transform(F.sequence(F.lit(0), F.size("words") - n), lambda i: F.struct(i.alias("start"), F.lit(n).alias("length"), F.xxhash64(F.slice("words", i + 1, n)).alias("run")))
+    laid = F.concat(*(F.when(F.size("words") >= n, runs(n)).otherwise(F.array()) for n in lengths))
+    return texts.select("doc", F.inline(laid)).join(short, ["length", "run"]).select("doc", "item", "start", "length", F.lit(1.0).alias("similarity"))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -52,14 +66,16 @@ def find_leaks(
 
     One row for each document and item, with the best window: where it starts and how many
     words it has. Words are letters and digits in lower case, so punctuation and case do not
-    matter. Items of fewer than five words are not searched for; null texts hold nothing and
-    are in nothing. Rows that repeat an id are one document. A document shorter than an item
+    matter. Items of fewer than five words are found where all their words stand in a row;
+    texts without a word hold nothing and are in nothing. Rows that repeat an id are one document. A document shorter than an item
     is one window.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("item_words")).where(F.size("item_words") >= SHINGLE_WORDS)
-    items = items.select("item", F.size("item_words").alias("length"), F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes"), _shingles("item_words").alias("item_shingles"))
+    items = benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("item_words"))
+    texts = docs.select(F.col(id_col).alias("doc"), words_of(F.col(text_col)).alias("words"))
+    short = _short_leaks(texts, items)
+    items = items.where(F.size("item_words") >= SHINGLE_WORDS).select("item", F.size("item_words").alias("length"), F.transform("item_words", lambda w: F.xxhash64(w)).alias("hashes"), _shingles("item_words").alias("item_shingles"))
     items = items.distinct()
-    texts = docs.select(F.col(id_col).alias("doc"), words_of(F.col(text_col)).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
+    texts = texts.where(F.size("words") >= SHINGLE_WORDS)
 
     places = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     shingles = texts.select("doc", F.size("words").alias("n"), F.posexplode(_shingles("words")).alias("at", "shingle"))
@@ -82,5 +98,6 @@ def find_leaks(
 
     judged = close.join(windows, ["doc", "start", "length"]).join(items.select("item", "length", "item_shingles"), ["item", "length"])
     judged = judged.select("doc", "item", "start", "length", weighted_similarity("shingles", "item_shingles").alias("similarity")).where(F.col("similarity") >= similarity)
+    judged = judged if short is None else judged.unionByName(short)
     best = judged.groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "length")).alias("best"))
     return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.similarity", (-F.col("best.back")).alias("first_word"), F.col("best.length").alias("n_words"))

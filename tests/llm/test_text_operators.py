@@ -114,6 +114,13 @@ def test_leaks_are_found_whatever_case_and_punctuation(spark, docs):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    texts = spark.createDataFrame([(1, "So: who wrote, Faust? Who wrote Faust"), (2, "who wrote it"), (3, "Faust"), (4, None), (5, "")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "faust"), (3, "?"), (4, None)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.similarity) for r in find_leaks(texts, bench).collect()}
+    assert found == {(1, 1, 1, 3, 1.0), (1, 2, 3, 1, 1.0), (3, 2, 0, 1, 1.0)}
+
+
 def test_languages_of_held_out_texts(spark, docs):
     # Made-up languages: different letters are frequent.
     say = lambda lang, seed: " ".join("".join(random.Random(seed + i).choices(lang, k=5)) for i in range(60))
