@@ -1,7 +1,8 @@
 """Prepare the documents of a corpus for training: five stages, each reading what the one before has kept.
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame. All but the last return
-the columns of `documents`.
+the columns of `documents`. Documents are known by their id: the first stage drops those
+without one, whatever their text, as nothing could tell them apart later.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is near one of the labelled languages: those without a letter or in an unknown script go."""
+    """Documents whose text is near one of the labelled languages: those without a letter or in an unknown script go, and those without an id."""
     found = identify_languages(docs, language_profiles(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
     return docs.join(found.select("doc_id"), "doc_id", "left_semi")
 
@@ -35,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones."""
+    """The document with the smallest id of each group of similar ones; those without an id go."""
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 

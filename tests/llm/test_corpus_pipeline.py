@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, keep_one_of_near_duplicates
 
 
 def test_texts_in_unknown_scripts_go(spark):
@@ -8,3 +8,10 @@ def test_texts_in_unknown_scripts_go(spark):
     odd = [(30, "Это другой язык", None), (31, "Это другой язык, ok", None), (32, "12 34", None), (33, "the dog sat", None)]
     kept = keep_known_languages(spark, spark.createDataFrame(rows + odd, "doc_id long, text string, lang string"), "")
     assert {r.doc_id for r in kept.collect()} == {*range(20), 33}
+
+
+def test_documents_without_an_id_go(spark):
+    rows = [(i, f"the cat and the dog number {i} sat on the mat", "en") for i in (1, 2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for stage in (keep_known_languages, keep_one_of_near_duplicates):
+        assert sorted(r.doc_id for r in stage(spark, docs, "").collect()) == [1, 2]
