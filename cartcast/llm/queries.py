@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs over a data folder.
 
 Each function takes a SparkSession and a folder holding the tables `documents`,
-`embeddings`, `pages`, `benchmark` and `conversations` as Parquet, runs one operator of
+`embeddings`, `pages`, `benchmark`, `labels` and `conversations` as Parquet, runs one operator of
 this package over the whole table it is meant for and returns a DataFrame.
 """
 
@@ -21,9 +21,15 @@ from cartcast.llm.language_id import identify_languages, language_profiles
 from cartcast.llm.line_dedup import drop_boilerplate
 from cartcast.llm.minhash_dedup import near_duplicates
 from cartcast.llm.repeated_spans import remove_repeated_spans
+from cartcast.llm.source_divergence import audit_sources
+from cartcast.llm.spelling_variants import LEAST_COUNT, group_variants, word_counts
+from cartcast.llm.toxicity import fit_toxicity, score_toxicity
 from cartcast.llm.url_rules import UrlRule, judge_urls
 
 URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"), UrlRule("block", "example.com", "/de/"), UrlRule("allow", "org", "/fr/"))
+#: One in this many words of a document is misspelt on purpose before variants are grouped.
+MISSPELT_ONE_IN = 31
+TOXIC_FROM = 0.3
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -107,3 +113,23 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     scored = score_texts(read_table(spark, data_dir, "documents"), ~in_fold("doc_id", 7, 2))
     return scored.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, some misspelt at a known rate, with the frequent spelling that each is a variant of."""
+    counts = word_counts(read_table(spark, data_dir, "documents"), drop_one_in=MISSPELT_ONE_IN)
+    return group_variants(counts.where(F.col("n") >= LEAST_COUNT)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that every document is toxic, by a model learnt from three quarters of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = in_fold("doc_id", 4, 2)
+    labelled = docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
+    scored = score_toxicity(docs, fit_toxicity(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source lie from those of its language and of the language's other sources."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
