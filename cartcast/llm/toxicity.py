@@ -39,7 +39,10 @@ STEM = "*"
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tus usted ustedes vosotros".split())
 NEAR_WORDS = 5
 FEATURES = ("density", "hits", "distinct", "strongest", "addressed", "capitals", "shouted", "marks", "disguised", "length")
-_SLICE_BYTES = 16 << 20
+#: Bytes of text that are measured, or counted with all their stems, at once.
+_SLICE_BYTES, _STEM_BYTES = 2 << 20, 200 << 10
+#: The sample is dealt over this many tasks.
+FIT_PARTITIONS = 32
 
 # Digits and signs that stand for letters inside a word.
 _DISGUISES = dict(zip(b"013457@$!", b"oieastasi", strict=True))
@@ -91,7 +94,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches, _STEM_BYTES):
             words, rows, _ = _plain_words(batch.column(0))
             coded = words.dictionary_encode()
             size = max(len(coded.dictionary), 1)
@@ -194,7 +197,7 @@ def fit_toxicity(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> ToxicityMod
     them. Where a part lacks a label, every text gets the share of toxic rows, 0 without rows.
     """
     known = labelled.dropna(subset=["id", "text", "toxic"]).select("text", F.col("toxic").cast("double"), F.xxhash64("id").alias("hash"))
-    sample = stored(known.orderBy("hash").limit(fit_texts).withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(10))))
+    sample = stored(known.orderBy("hash").limit(fit_texts).repartition(FIT_PARTITIONS, "hash").withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(10))))
     parts = [sample.where(c) for c in ("part < 5", "part BETWEEN 5 AND 7", "part > 7")]
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     if any(part.agg(F.countDistinct("toxic")).first()[0] < 2 for part in parts):
