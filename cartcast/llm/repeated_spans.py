@@ -93,7 +93,7 @@ def _compare_runs(pieces: DataFrame, anchor: int, length: int) -> tuple[DataFram
             start = pa.array((start + np.asarray(at)).astype(np.int32))
             yield pa.RecordBatch.from_arrays([_signed(least), _signed(content), doc, at, start, pa.array(count.astype(np.int32)), asks], names=["anchor", "content", "doc", "at", "start", "n", "asks"])
 
-    runs = pieces.select("doc", "at", "asks", "text").mapInArrow(find_runs, "anchor long, content long, doc long, at int, start int, n int, asks boolean")
+    runs = stored(pieces.select("doc", "at", "asks", "text").mapInArrow(find_runs, "anchor long, content long, doc long, at int, start int, n int, asks boolean"))
     common = runs.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").select("anchor")
     runs = stored(runs.join(common, "anchor"))
     kinds = stored(runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at", "start", "n", "asks")).alias("first")))
