@@ -7,53 +7,49 @@ from pyspark.sql import functions as F
 
 #: Well below the rate of the boilerplate it is meant for, so that chance does not decide which sites lose a line.
 BOILERPLATE_RATIO = 0.05
-LEAST_PAGES = 2
-#: Sites with more pages than this are cleaned in several parts.
-PART_PAGES = 1000
+LEAST_TEXTS = 2
+#: The pages of every site are cleaned in this many parts, so that a large site has several tasks.
+PARTS = 64
 
 
 def boilerplate_lines(
-    docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
+    docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = BOILERPLATE_RATIO, least_texts: int = LEAST_TEXTS
 ) -> DataFrame:
-    """Per site, the lines on clearly more than `ratio` of its pages: site, line_hash, n_pages, site_pages.
+    """Per site, the lines on more than `ratio` of its pages: site, line_hash, n_pages, site_pages.
 
-    Clearly means by more than one standard deviation, as on a site of few pages an ordinary
-    sentence passes the ratio by chance; a line on all pages needs no such margin. Lines on
-    fewer than `least_pages` pages are never boilerplate. A page counts a line once, and
-    pages with the same lines count as one, so a copied page does not lose its text. Lines
-    are known by their 64-bit hash.
+    One rule holds for sites of any size. A line must also stand in `least_texts` different
+    texts, so a page does not lose its own lines for being copied; on a site of fewer than
+    `least_texts` / `ratio` pages, lines that so many texts share go. A page counts a line
+    once. Lines are known by their 64-bit hash.
     """
     hashes = F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), lambda line: F.xxhash64(line)))
-    pages = docs.select(F.col(site_col).alias("site"), hashes.alias("lines")).where("site IS NOT NULL AND lines IS NOT NULL").distinct()
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    lines = pages.select("site", F.explode("lines").alias("line_hash"))
-    counts = lines.groupBy("site", "line_hash").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= least_pages)
-    beyond = F.col("n_pages") - ratio * F.col("site_pages")
-    clearly = (beyond > F.sqrt(ratio * (1 - ratio) * F.col("site_pages"))) | (F.col("n_pages") == F.col("site_pages"))
-    return counts.join(totals, "site").where((beyond > 0) & clearly)
+    pages = docs.select(F.col(site_col).alias("site"), hashes.alias("lines")).where("site IS NOT NULL AND lines IS NOT NULL")
+    texts = pages.groupBy("site", "lines").agg(F.count("*").alias("copies"))
+    totals = texts.groupBy("site").agg(F.sum("copies").alias("site_pages"))
+    lines = texts.select("site", "copies", F.explode("lines").alias("line_hash"))
+    counts = lines.groupBy("site", "line_hash").agg(F.sum("copies").alias("n_pages"), F.count("*").alias("n_texts")).where(F.col("n_texts") >= least_texts)
+    return counts.drop("n_texts").join(totals, "site").where(F.col("n_pages") > ratio * F.col("site_pages"))
 
 
 def drop_boilerplate(
-    docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
+    docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = BOILERPLATE_RATIO, least_texts: int = LEAST_TEXTS
 ) -> DataFrame:
     """All rows and columns of docs with the boilerplate lines of their site removed from text_col.
 
-    Two columns follow: `n_lines` and `n_dropped`. Texts of rows without a site and null
-    texts are left alone (a null text has no lines). A page of boilerplate alone keeps an
-    empty text. A site has at most (mean lines on a page / ratio) boilerplate lines, so
-    each site's list is small however many pages it has. The pages of a large site are dealt
-    into parts by a hash of the row, and each part gets the list; rows without a site are
-    dealt by their hash alone.
+    Two columns follow: `n_lines` and `n_dropped`; they replace columns of these names. Texts
+    of rows without a site and null texts are left alone (a null text has no lines). A page
+    of boilerplate alone keeps an empty text. A site has at most (mean lines on a page /
+    ratio) boilerplate lines, so each site's list is small however many pages it has. Pages
+    are dealt into PARTS by a hash of the row, and each part gets its site's list; rows
+    without a site are dealt by their hash alone.
     """
-    found = boilerplate_lines(docs, site_col, text_col, ratio, least_pages)
+    found = boilerplate_lines(docs, site_col, text_col, ratio, least_texts)
     by_site = found.groupBy("site").agg(F.collect_set("line_hash").alias("boilerplate"))
-    large = docs.groupBy(F.col(site_col).alias("site")).agg(F.ceil(F.count("*") / PART_PAGES).alias("parts")).where("site IS NOT NULL AND parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
-    lists = by_site.join(F.broadcast(large), "site", "left").select("site", "boilerplate", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    lists = by_site.select("site", "boilerplate", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
 
     hashed = F.xxhash64(*(F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()))
-    carried = docs.select(F.struct("*").alias("doc"), F.col(f"`{site_col}`").alias("site"), hashed.alias("hash")).join(F.broadcast(large), "site", "left")
-    dealt = carried.select("doc", "site", F.when(F.col("site").isNull(), F.col("hash")).otherwise(F.pmod("hash", parts)).alias("part"))
+    carried = docs.select(F.struct("*").alias("doc"), F.col(f"`{site_col}`").alias("site"), hashed.alias("hash"))
+    dealt = carried.select("doc", "site", F.when(F.col("site").isNull(), F.col("hash")).otherwise(F.pmod("hash", F.lit(PARTS))).alias("part"))
     joined = dealt.join(lists, ["site", "part"], "left")
     split = joined.select("doc", "boilerplate", F.split(F.col(f"doc.`{text_col}`"), "\n").alias("lines"))
     remains = F.filter("lines", lambda line: ~F.array_contains("boilerplate", F.xxhash64(line)))

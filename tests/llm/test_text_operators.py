@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cartcast.llm import interpolated_lm, line_dedup
+from cartcast.llm import interpolated_lm
 from cartcast.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from cartcast.llm.chat_format import format_conversations, learnt_text, read_turns
 from cartcast.llm.decontamination import find_leaks
@@ -145,17 +145,37 @@ def test_lines_on_a_twelfth_of_the_pages_are_boilerplate(spark):
     assert {r.doc_id: r.text for r in found} == {i: text.replace("\nmenu", "") for i, text, _ in rows}
 
 
-def test_small_sites_lose_boilerplate_but_not_copied_pages(spark):
-    pages = {"two": ["menu\na", "menu\nb"], "ten": [f"own {i}" + "\nmenu" * (i < 4) for i in range(10)], "copies": ["x\ny", "x\ny"], "one": ["menu\nz"]}
-    pages["fifty"] = [f"own {i}" + "\nYes." * (i < 3) for i in range(50)]
-    rows = [(text, site) for site, texts in pages.items() for text in texts]
+def plain_lines(rows: list[tuple]) -> list[tuple]:
+    """Texts without the lines on over a twentieth of their site's pages and in two different texts, by counting."""
+    cleaned = []
+    for text, site in rows:
+        if text is not None and site is not None:
+            pages = [set(t.split("\n")) for t, s in rows if s == site and t is not None]
+            shared = {line for line in text.split("\n") if sum(line in p for p in pages) > 0.05 * len(pages) and len({frozenset(p) for p in pages if line in p}) >= 2}
+            text = "\n".join(line for line in text.split("\n") if line not in shared)
+        cleaned.append((text, site))
+    return cleaned
+
+
+def test_sites_of_any_size_follow_one_rule(spark):
+    rng = np.random.default_rng(4)
+    rows = [("x\ny", "copies")] * 5 + [("menu\nz", "one"), (None, "one"), ("", "two"), ("", "two"), ("menu\na", None)]
+    for size in (2, 10, 39, 41, 50, 200, 2000):
+        shares = {f"line {k}": share for k, share in enumerate((0.03, 0.045, 0.055, 0.08, 0.5, 1))}
+        for i in range(size):
+            rows.append(("\n".join([f"own {i}", *(line for line, share in shares.items() if rng.random() < share)]), f"site{size}"))
     found = drop_boilerplate(spark.createDataFrame(rows, "text string, source string")).collect()
-    kept = [text.replace("menu\n", "").replace("\nmenu", "") if site in ("two", "ten") else text for text, site in rows]
-    assert sorted((r.source, r.text) for r in found) == sorted(zip([site for _, site in rows], kept, strict=True))
+    assert Counter((r.text, r.source) for r in found) == Counter(plain_lines(rows))
 
 
-def test_pages_of_a_large_site_are_dealt_over_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "PART_PAGES", 10, raising=False)
+def test_long_pages_and_clashing_columns(spark):
+    page = "menu\n" + "\n".join(f"line {i}" for i in range(50_000))
+    rows = [(page, "a", 1, 2, 3), ("menu\nb", "a", 4, 5, 6)]
+    found = drop_boilerplate(spark.createDataFrame(rows, "text string, source string, site int, part int, n_lines int")).collect()
+    assert sorted((r.site, r.part, r.n_lines, r.n_dropped, len(r.text)) for r in found) == [(1, 2, 50_001, 1, len(page) - 5), (4, 5, 2, 1, 1)]
+
+
+def test_pages_of_a_large_site_are_dealt_over_several_tasks(spark):
     rows = [(i, f"menu\nown {i}", "a" if i % 3 else None) for i in range(300)]
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {k: spark.conf.get(k) for k in settings}
