@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about `size` bytes, one row at least."""
+    """The batches in parts of about `size` bytes, one row at least.
+
+    Python workers live on after a task, so what Arrow keeps for later is given back at the end.
+    """
     for batch in batches:
         rows = max(1, int(batch.num_rows * size / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
