@@ -26,13 +26,18 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is near one of the labelled languages: those without a letter or in an unknown script go, and those without an id."""
-    found = identify_languages(docs, language_profiles(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi")
+    rest = tuple(f"c{i}" for i, c in enumerate(docs.columns) if c != "doc_id")
+    plain = docs.where("doc_id IS NOT NULL").toDF(*("doc_id" if c == "doc_id" else f"c{i}" for i, c in enumerate(docs.columns)))
+    text = f"c{docs.columns.index('text')}"
+    found = identify_languages(plain, language_profiles(docs), text_col=text, carried=rest).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return found.select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the boilerplate lines of their source; n_chars follows the text."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}  # free of the columns that the operator adds
+    cleaned = drop_boilerplate(docs.toDF(*names.values()), names["source"], names["text"])
+    return cleaned.select(*names.values()).toDF(*names).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
