@@ -181,3 +181,44 @@ F11_SCORE = with_log(
     baseline_scores("2016-04-09"),
     BACKTEST_TRUTH,
 )
+
+_LOG = """log AS (
+  SELECT CAST(user_id AS BIGINT) AS user_id, sku_id, time, type, cate FROM (
+    SELECT user_id, sku_id, time, type, cate FROM actions_2016_02 UNION ALL
+    SELECT user_id, sku_id, time, type, cate FROM actions_2016_03 UNION ALL
+    SELECT user_id, sku_id, time, type, cate FROM actions_2016_04)
+  WHERE user_id IS NOT NULL AND time IS NOT NULL)"""
+
+USER_SESSIONS = f"""
+WITH {_LOG}, marked AS (
+  SELECT *, CASE WHEN time <= lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM log),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT user_id, min(time) AS session_start, max(time) AS session_end, count(*) AS actions, count(*) FILTER (WHERE cate = 8) AS scope_actions,
+  count(DISTINCT sku_id) AS items, count(*) FILTER (WHERE type = 2) AS carts, count(*) FILTER (WHERE type = 4) AS purchases
+FROM numbered GROUP BY user_id, visit
+"""
+
+PURCHASE_PATHS = f"""
+WITH {_LOG}, buys AS (SELECT DISTINCT user_id, sku_id, cate, time AS purchase_time FROM log WHERE type = 4 AND sku_id IS NOT NULL),
+spans AS (SELECT *, (SELECT max(time) FROM log p WHERE p.type = 4 AND p.user_id = b.user_id AND p.sku_id = b.sku_id AND p.time < b.purchase_time) AS previous FROM buys b),
+paths AS (
+  SELECT s.user_id, s.sku_id, s.cate, s.purchase_time, min(l.time) AS first_time, count(*) FILTER (WHERE l.type IN (1, 6)) AS looks, count(*) FILTER (WHERE l.type = 2) AS carts
+  FROM spans s LEFT JOIN log l ON l.user_id = s.user_id AND l.sku_id = s.sku_id AND l.time < s.purchase_time AND (s.previous IS NULL OR l.time > s.previous)
+  GROUP BY ALL),
+rivals AS (
+  SELECT p.user_id, p.sku_id, p.cate, p.purchase_time, count(DISTINCT l.sku_id) AS rivals
+  FROM paths p JOIN log l ON l.user_id = p.user_id AND l.cate = p.cate AND l.sku_id <> p.sku_id AND l.time >= p.first_time AND l.time < p.purchase_time
+  GROUP BY ALL)
+SELECT p.user_id, p.sku_id, p.cate, p.purchase_time, first_time, CAST(floor(epoch(p.purchase_time - first_time) / 3600) AS BIGINT) AS hours_to_buy,
+  looks, carts, coalesce(rivals, 0) AS rivals
+FROM paths p LEFT JOIN rivals r ON r.user_id = p.user_id AND r.sku_id = p.sku_id AND r.cate = p.cate AND r.purchase_time = p.purchase_time
+"""
+
+RELATED_ITEMS = f"""
+WITH {_LOG}, wants AS (SELECT DISTINCT user_id, sku_id FROM log WHERE type IN (2, 4) AND sku_id IS NOT NULL),
+sizes AS (SELECT sku_id, count(*) AS users FROM wants GROUP BY sku_id),
+shared AS (SELECT a.sku_id, b.sku_id AS related_sku_id, count(*) AS shared_users FROM wants a JOIN wants b ON a.user_id = b.user_id AND a.sku_id <> b.sku_id GROUP BY ALL HAVING count(*) >= 2),
+rated AS (SELECT s.*, shared_users / (a.users + b.users - shared_users) AS similarity FROM shared s JOIN sizes a ON a.sku_id = s.sku_id JOIN sizes b ON b.sku_id = s.related_sku_id),
+placed AS (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY similarity DESC, related_sku_id) AS place FROM rated)
+SELECT sku_id, place, related_sku_id, shared_users, similarity FROM placed WHERE place <= 10
+"""

@@ -55,6 +55,10 @@ ORACLE_SQL: dict[str, str] = {
     "backtest_scoring_set": plans.BACKTEST_SCORING_SET,
     "stage_counts": plans.STAGE_COUNTS,
     "population_coverage": plans.POPULATION_COVERAGE,
+    "user_sessions": ops.USER_SESSIONS,
+    "purchase_paths": ops.PURCHASE_PATHS,
+    "related_items": ops.RELATED_ITEMS,
+    "audit_exports": sources.EXPORT_AUDIT,
     "ingest_action_log": sources.CLEAN_LOG,
     "stream_ingest_actions": sources.CLEAN_LOG,
     "ingest_user_profiles": sources.PROFILES,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +120,17 @@ def named_features(table: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return table.selectExpr("user_id", f"array({pairs}) AS features", *rest)
 
 
+def feature_history(log: DataFrame, profiles: DataFrame, cutoffs: Sequence[datetime], cfg: Config = DEFAULT) -> DataFrame:
+    """The labelled table of every cutoff: cutoff, user_id, features as (name, value) pairs, label.
+
+    One scan of the log serves all cutoffs. Events at or after a cutoff change none of its
+    features; with cutoffs `horizon_days` apart each purchase labels one of them.
+    """
+    tables = model_tables(log, profiles, dict.fromkeys(cutoffs, True), cfg)
+    pairs = ", ".join(f"named_struct('name', '{n}', 'value', CAST(`{n}` AS DOUBLE))" for n in model_feature_names(cfg))
+    return tables.selectExpr("cutoff", "user_id", f"array({pairs}) AS features", "label")
+
+
 def feature_arrays(table: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """The features as one array of doubles, in model order; NULL becomes NaN, +Infinity stays."""
     values = ", ".join(f"coalesce(CAST(`{n}` AS DOUBLE), double('NaN'))" for n in model_feature_names(cfg))

@@ -34,11 +34,15 @@ from cartcast.config import (
     block_columns,
     item_stat_columns,
     lifetime_feature_names,
+    model_feature_names,
     span_names,
 )
 from cartcast.operators import aggregates as agg
 from cartcast.operators.activity import approx_daily_active_users as _approx_dau
 from cartcast.operators.activity import user_day_activity as _user_day_activity
+from cartcast.operators import journeys
+from cartcast.operators.evaluation import feature_auc as _feature_auc
+from cartcast.operators.evaluation import selection_curve as _selection_curve
 from cartcast.operators.selection import f11_score as _f11_score
 from cartcast.operators.selection import match_predictions as _match_predictions
 from cartcast.operators.selection import submission_rows, top_k_users as _top_k_users
@@ -55,6 +59,7 @@ from cartcast.sources.actions import (
     load_action_log,
 )
 from cartcast.sources.actions import materialize_scope as _materialize_scope
+from cartcast.sources.audit import audit_exports as _audit_exports
 from cartcast.sources.profiles import ingest_user_profiles as _ingest_user_profiles
 from cartcast.sources.profiles import profiles_path, read_profiles
 from cartcast.sources.snapshots import read_snapshot, replace_window
@@ -508,11 +513,57 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stage_counts(_log(spark, data_dir), T, FORECAST_CUTOFF, FORECAST_TOP_K)
 
 
+def selection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's hits, precision, recall and F11 at every selection size."""
+    log = _log(spark, data_dir)
+    train, score = jobs.checkpointed_model_tables(log, _profiles(spark, data_dir), BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF)
+    _, scores = jobs.fit_and_score(train, score, BACKTEST_MODEL)
+    return _selection_curve(scores, _backtest_truth(spark, data_dir))
+
+
+def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of the 206 features alone tells buyers from other users at the training cutoff."""
+    table = ds.model_table(_log(spark, data_dir), _profiles(spark, data_dir), T)
+    return _feature_auc(table, model_feature_names(DEFAULT))
+
+
+def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table at every fifth midnight from 2016-03-02 to 2016-04-11."""
+    cutoffs = [T - timedelta(days=DEFAULT.horizon_days * i) for i in range(8, -1, -1)]
+    return ds.feature_history(ingest_action_log(spark, data_dir), _profiles(spark, data_dir), cutoffs)
+
+
+# ---------------------------------------------------------------------------
+# What users do before they buy
+# ---------------------------------------------------------------------------
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits, with what was seen, carted and bought in each."""
+    return journeys.user_sessions(_log(spark, data_dir))
+
+
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buyers considered each purchase, and how many rival items they looked at."""
+    return journeys.purchase_paths(_log(spark, data_dir))
+
+
+def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten others most wanted by the same users."""
+    return journeys.related_items(_log(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Stored tables
 # ---------------------------------------------------------------------------
 
 
+def audit_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, missing values, late and repeated rows and unknown users of each monthly export."""
+    return _audit_exports(spark, export_paths(data_dir), _profiles(spark, data_dir))
+
+
+
 def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the monthly exports and write the clean log partitioned by date, with a quarantine."""
     root = _run_store(spark, data_dir, "ingest")

@@ -28,3 +28,13 @@ def _truth_window(start: str, end: str) -> str:
 TRUTH_SNAPSHOT = with_log(
     _truth_window("2016-04-04", "2016-04-09") + " UNION ALL " + _truth_window("2016-04-09", "2016-04-14")
 )
+
+EXPORT_AUDIT = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS source, count(*) AS total_rows, count(*) FILTER (WHERE user_id IS NOT NULL AND time IS NOT NULL) AS usable_rows,
+  count(*) FILTER (WHERE sku_id IS NULL) AS missing_items, count(*) FILTER (WHERE strftime(time, '%Y_%m') <> '{name[-7:]}') AS other_month_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT user_id, sku_id, time, type, cate FROM {name})) AS repeated_rows, count(DISTINCT user_id) AS users,
+  (SELECT count(DISTINCT user_id) FROM {name} WHERE user_id IS NOT NULL AND CAST(user_id AS BIGINT) NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)) AS users_without_profile
+FROM {name}"""
+    for name in ("actions_2016_02", "actions_2016_03", "actions_2016_04")
+)
