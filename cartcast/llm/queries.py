@@ -125,8 +125,7 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that every document is toxic, by a model learnt from three quarters of the labelled ones."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = in_fold("doc_id", 4, 2)
-    labelled = docs.where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(labelled))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

@@ -25,7 +25,7 @@ from cartcast.llm.batches import joined_bytes, slices
 from cartcast.llm.letter_runs import any_letter, lowered_bytes, runs
 from cartcast.llm.storage import stored
 
-#: The model is fitted on at most this many labelled texts, picked by a hash of their ids.
+#: The model is fitted on at most this many labels, picked by a hash of their ids.
 FIT_TEXTS = 30_000
 LEXICON_SIZE = 5_000
 #: An entry needs this many toxic texts, and this much higher odds (as a logarithm) among them.
@@ -188,16 +188,19 @@ def _tree_scores(trees: GBTClassificationModel, features: DataFrame) -> DataFram
     return trees.transform(_vectors(features)).withColumn("raw", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction", *FEATURES)
 
 
-def fit_toxicity(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> ToxicityModel:
-    """A model learnt from rows with an id, a text and a label: columns `id`, `text` and `toxic` (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """A model learnt from texts whose id has a label: `labels` has the id column and `toxic` (0 or 1).
 
-    Rows with a null in one of them are left out. Of more than `fit_texts` rows, those with
-    the smallest hashes of their ids are taken. Half of them teach the lexicon, three tenths
+    Nulls in an id, text or label leave a row out. Of more than `fit_texts` labels, those
+    with the smallest hashes of their ids are taken; the texts are looked up with these few
+    rows, so `docs` is read but never shuffled. Half of them teach the lexicon, three tenths
     the trees and the rest the calibration, as words look better on the texts that taught
     them. Where a part lacks a label, every text gets the share of toxic rows, 0 without rows.
     """
-    known = labelled.dropna(subset=["id", "text", "toxic"]).select("text", F.col("toxic").cast("double"), F.xxhash64("id").alias("hash"))
-    sample = stored(known.orderBy("hash").limit(fit_texts).repartition(FIT_PARTITIONS, "hash").withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(10))))
+    known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("double"), F.xxhash64(id_col).alias("hash")).dropna()
+    picked = stored(known.orderBy("hash", "toxic").limit(fit_texts))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna().join(F.broadcast(picked), "id").drop("id")
+    sample = stored(texts.repartition(FIT_PARTITIONS, "hash").withColumn("part", F.pmod(F.xxhash64("hash"), F.lit(10))))
     parts = [sample.where(c) for c in ("part < 5", "part BETWEEN 5 AND 7", "part > 7")]
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     if any(part.agg(F.countDistinct("toxic")).first()[0] < 2 for part in parts):

@@ -150,9 +150,9 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 
 @pytest.mark.parametrize("labels", [[], [0, 0, 0], [1, None, 1]])
 def test_toxicity_without_both_labels_is_the_share_of_toxic_rows(spark, labels):
-    labelled = spark.createDataFrame([(i, "some text", y) for i, y in enumerate(labels)], "id long, text string, toxic int")
+    labelled = spark.createDataFrame([(i, "some text", y) for i, y in enumerate(labels)], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, None, 0.5), (1, "", 0.5), (None, "text", 0.5)], "doc_id long, text string, density double")
-    scores = [r.score for r in score_toxicity(docs, fit_toxicity(labelled)).collect()]
+    scores = [r.score for r in score_toxicity(docs, fit_toxicity(labelled, labelled)).collect()]
     assert scores == [1.0 if 1 in labels else 0.0] * 3
 
 
@@ -165,7 +165,8 @@ def test_toxicity_of_odd_texts(spark):
         if toxic := i % 4 == 0:
             words[rng.randrange(25)] = rng.choice(["zonk", "ZONK", "blebish", "bleber", "blebling"])
         rows.append((i, " ".join(words), int(toxic)))
-    model = fit_toxicity(spark.createDataFrame(rows, "id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled, labelled)
     texts = ["you z0nk", "the blebaceous cat sat", "the cat sat", "", None, "\x00\n", "word " * 200_000, "y" * 500_000, "日本語 é"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
