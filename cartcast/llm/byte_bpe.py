@@ -3,8 +3,7 @@
 The vocabulary is a rank file (one base64 token and its rank per line). A text is
 cut by a split pattern; every piece is encoded by the `tokenizers` library, whose
 byte-level models spell bytes as printable characters. Distinct words are encoded
-once and kept in a bounded cache of the Python worker, since most words of a corpus
-repeat.
+once a task and kept in a bounded cache, since most words of a corpus repeat.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from tokenizers import models
 from cartcast.llm.batches import lists, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words that a worker remembers before it starts afresh.
+#: Distinct words that a task remembers before it starts afresh.
 CACHED_WORDS = 300_000
 #: Bytes of text or of ids that are held as Python objects at once.
 SLICE_BYTES = 2_000_000
@@ -97,6 +96,10 @@ class ByteBpe:
             ids = self._encode_part(text)
         return np.frombuffer(ids, dtype=np.int32)
 
+    def forget_words(self) -> None:
+        """Free the cache: the worker lives on and may serve other steps next."""
+        self._words.clear()
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the ids; a character split between tokens is whole again once they are joined."""
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -134,6 +137,7 @@ def encode_texts(
             if offsets:
                 columns.append(lists([codec.character_starts(t, i).astype(np.int32) for t, i in zip(texts, ids, strict=True)], pa.int32()))
             yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "starts"][: len(columns)])
+        codec.forget_words()
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     out = texts.mapInArrow(encode, f"id {kind}, ids array<int>" + ", starts array<int>" * offsets)
