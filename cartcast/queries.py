@@ -50,6 +50,7 @@ from cartcast.operators.slices import filter_purchases as _filter_purchases
 from cartcast.operators.slices import slice_all_categories as _slice_all_categories
 from cartcast.operators.slices import slice_scope as _slice_scope
 from cartcast.plans import datasets as ds
+from cartcast.plans import items
 from cartcast.plans import jobs
 from cartcast.plans import model as mdl
 from cartcast.plans.features import Blocks, user_features
@@ -521,6 +522,23 @@ def selection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _selection_curve(scores, _backtest_truth(spark, data_dir))
 
 
+def user_item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item that each user selected by the forecast is likeliest to buy, written as a submission CSV."""
+    selected = forecast(spark, data_dir)
+    found = items.best_items(selected, items.score_pairs(_log(spark, data_dir), T, FORECAST_CUTOFF, FORECAST_MODEL)).checkpoint()
+    write_submission(found.select("user_id", "sku_id"), _run_store(spark, data_dir, "item_submission"))
+    return found
+
+
+def user_item_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the item forecast, made for 2016-04-09, names the very item that a buyer then buys."""
+    log = _log(spark, data_dir)
+    train, score = jobs.checkpointed_model_tables(log, _profiles(spark, data_dir), BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF)
+    _, scores = jobs.fit_and_score(train, score, BACKTEST_MODEL)
+    pairs = items.score_pairs(log, BACKTEST_TRAIN_CUTOFF, BACKTEST_CUTOFF, BACKTEST_MODEL).checkpoint()
+    return items.f12_score(log, _top_k_users(scores, BACKTEST_TOP_K), pairs, BACKTEST_CUTOFF)
+
+
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of the 206 features alone tells buyers from other users at the training cutoff."""
     table = ds.model_table(_log(spark, data_dir), _profiles(spark, data_dir), T)
