@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartcast.config import DEFAULT, Config, ModelParams
 from cartcast.functions.time import ts
 from cartcast.operators.slices import slice_scope
-from cartcast.plans.model import FIT_PARTITIONS, class_totals, class_weights
+from cartcast.plans.model import class_totals, class_weights, fit_partitions
 
 RECENT_DAYS = (1, 3, 7)
 CART, UNCART = 2, 3
@@ -70,7 +70,8 @@ def score_pairs(log: DataFrame, train_cutoff: datetime, score_cutoff: datetime,
     labelled = candidate_pairs(log, train_cutoff, cfg).join(bought, ["user_id", "sku_id"], "left").withColumn("label", F.coalesce("bought", F.lit(0.0))).drop("bought")
     train = labelled.checkpoint()
     vectors = VectorAssembler(inputCols=pair_features(cfg), outputCol="features")
-    ordered = class_weights(train, cfg, class_totals(train)).repartition(FIT_PARTITIONS, "user_id", "sku_id").sortWithinPartitions("user_id", "sku_id")
+    totals = class_totals(train)
+    ordered = class_weights(train, cfg, totals).repartition(fit_partitions(sum(totals)), "user_id", "sku_id").sortWithinPartitions("user_id", "sku_id")
     learner = GBTClassifier(weightCol="weight", maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size, seed=params.seed)
     model = learner.fit(vectors.transform(ordered))
     scored = model.transform(vectors.transform(candidate_pairs(log, score_cutoff, cfg)))

@@ -85,8 +85,17 @@ def sentinel_fill(cfg: Config = DEFAULT) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
-#: Part of the model's definition: another number gives other samples.
-FIT_PARTITIONS = 64
+#: Training rows that one task of a fit holds, and the least number of tasks.
+ROWS_PER_FIT_TASK, LEAST_FIT_TASKS = 20_000, 8
+
+
+def fit_partitions(rows: int) -> int:
+    """Into how many tasks a fit deals its rows: small tables need few, large ones use the whole cluster.
+
+    The number decides which rows MLlib samples for its split points, so it depends on the
+    table alone, not on the machines.
+    """
+    return max(LEAST_FIT_TASKS, -(-rows // ROWS_PER_FIT_TASK))
 
 
 def min_instances(min_child_weight: float) -> int:
@@ -125,7 +134,7 @@ def train_propensity_model(train: DataFrame, params: ModelParams, cfg: Config =
     """
     neg, pos = class_totals(train)
     weighted = class_weights(train, cfg, (neg, pos)).withColumn("label", F.col("label").cast("double"))
-    return propensity_estimator(params, cfg).fit(weighted.repartition(FIT_PARTITIONS, "user_id").sortWithinPartitions("user_id"))
+    return propensity_estimator(params, cfg).fit(weighted.repartition(fit_partitions(neg + pos), "user_id").sortWithinPartitions("user_id"))
 
 
 def score_users(model: PipelineModel, table: DataFrame) -> DataFrame:
