@@ -117,16 +117,18 @@ def _codec(path: str, pattern: str) -> ByteBpe:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN, offsets: bool = False
+    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN, offsets: bool = False, decoded: bool = False
 ) -> DataFrame:
-    """Token ids of every whole text: id_col, ids array<int>, and with `offsets` also starts array<int>.
+    """Token ids of every whole text: id_col, ids array<int>, with `offsets` also starts array<int>, with `decoded` also decoded binary.
 
     A null text is encoded as an empty one, which has no tokens. Rows are kept as they
     are, repeated ones too; other columns are not carried. `starts` holds the character
-    index at which each token begins. The rank file must be readable under the same path
+    index at which each token begins, `decoded` the bytes that the ids give back, made in
+    the same task as the ids. The rank file must be readable under the same path
     on every executor.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    names = ["id", "ids", *["starts"] * offsets, *["decoded"] * decoded]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks_path, pattern)
@@ -136,11 +138,13 @@ def encode_texts(
             columns = [part.column(0), lists(ids, pa.int32())]
             if offsets:
                 columns.append(lists([codec.character_starts(t, i).astype(np.int32) for t, i in zip(texts, ids, strict=True)], pa.int32()))
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "starts"][: len(columns)])
+            if decoded:
+                columns.append(pa.array(map(codec.decode, ids), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
         codec.forget_words()
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    out = texts.mapInArrow(encode, f"id {kind}, ids array<int>" + ", starts array<int>" * offsets)
+    out = texts.mapInArrow(encode, f"id {kind}, ids array<int>" + ", starts array<int>" * offsets + ", decoded binary" * decoded)
     return out.withColumnRenamed("id", id_col)
 
 

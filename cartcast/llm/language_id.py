@@ -8,12 +8,12 @@ language's list; a gram that the list lacks counts as far as the list is long.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -67,13 +67,13 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str
     return counts.select("lang", "gram", place.alias("place")).where(F.col("place") <= grams).select("lang", "gram", (F.col("place") - 1).alias("place"))
 
 
-def identify_languages(docs: DataFrame, profiles: DataFrame, id_col: str = "doc_id", text_col: str = "text", grams: int = PROFILE_GRAMS, carried: tuple[str, ...] = ()) -> DataFrame:
-    """The nearest language of every whole text: id_col, the columns `carried`, lang_pred string, score double.
+def language_finder(profiles: DataFrame, grams: int = PROFILE_GRAMS) -> Callable[[Column], Column]:
+    """A function that gives for a column of texts the nearest language of each: struct<lang_pred string, score double>.
 
     `score` is 1 for a text whose top grams all stand where the language has them, and 0
     for one that shares none. Null texts and texts without a letter are `und` with score
     0; so is everything if there are no profiles. Ties go to the language first in
-    alphabetical order. Rows are kept as they are, repeated ones too. `profiles` (at most `grams` rows a language) is collected.
+    alphabetical order. `profiles` (at most `grams` rows a language) is collected.
     """
     rows = profiles.collect()
     langs = sorted({r.lang for r in rows})
@@ -81,8 +81,6 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, id_col: str = "doc_
     places = np.full((len(known) + 1, len(langs)), -1, dtype=np.int32)
     for r in rows:
         places[np.searchsorted(known, np.int64(r.gram).view(np.uint64)), langs.index(r.lang)] = r.place
-    taken = [id_col, text_col, *carried]
-    kinds = [docs.schema[c].dataType.simpleString() for c in taken]
 
     def nearest(text: str) -> tuple[str, float]:
         found, n = np.unique(letter_grams(text), return_counts=True)
@@ -95,14 +93,20 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, id_col: str = "doc_
         best = int(apart.argmin())
         return langs[best], 1.0 - float(apart[best]) / (grams * len(top))
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_BYTES):
-            found = [nearest(text) for text in _texts(part)]
-            known_columns = [part.column(i) for i in range(part.num_columns) if i != 1]
-            yield pa.RecordBatch.from_arrays([*known_columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=names)
-
-    # Columns travel under their positions, as names may clash.
-    names = [*(f"c{i}" for i in range(len(taken)) if i != 1), "lang_pred", "score"]
-    schema = ", ".join([*(f"c{i} {kind}" for i, kind in enumerate(kinds) if i != 1), "lang_pred string", "score double"])
-    out = docs.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(taken))).mapInArrow(identify, schema)
-    return out.toDF(id_col, *carried, "lang_pred", "score")
+    @F.arrow_udf("lang_pred string, score double")
+    def find(texts: pa.Array) -> pa.Array:
+        parts = slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), SLICE_BYTES)
+        found = [nearest(text or "") for part in parts for text in part.column(0).to_pylist()]
+        columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
+
+    return find
+
+
+def identify_languages(docs: DataFrame, profiles: DataFrame, id_col: str = "doc_id", text_col: str = "text", grams: int = PROFILE_GRAMS) -> DataFrame:
+    """The nearest language of every whole text, as `language_finder` has it: id_col, lang_pred string, score double.
+
+    Rows are kept as they are, repeated ones too; other columns are not carried.
+    """
+    found = docs.select(F.col(id_col), language_finder(profiles, grams)(F.col(text_col)).alias("found"))
+    return found.select(id_col, "found.lang_pred", "found.score")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm.byte_bpe import decode_ids, encode_texts
+from cartcast.llm.byte_bpe import encode_texts
 from cartcast.llm.chat_format import learnt_text, read_turns
 from cartcast.llm.decontamination import find_leaks
 from cartcast.llm.embedding_dedup import near_duplicate_vectors
@@ -67,8 +67,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    ranks = rank_file()
-    both = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    both = encode_texts(read_table(spark, data_dir, "documents"), rank_file(), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

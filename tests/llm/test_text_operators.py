@@ -49,7 +49,9 @@ def test_encoding_equals_tiktoken_and_decodes_back(docs):
     for row in decode_ids(encode_texts(docs, path), path).collect():
         assert row.ids == exact.encode_ordinary(texts[row.doc_id])
         assert bytes(row.decoded) == texts[row.doc_id].encode()
-    starts = {r.doc_id: r.starts for r in encode_texts(docs, path, offsets=True).collect()}
+    at_once = {r.doc_id: r for r in encode_texts(docs, path, offsets=True, decoded=True).collect()}
+    assert all(bytes(at_once[r.doc_id].decoded).decode() == (r.text or "") for r in docs.collect())
+    starts = {i: r.starts for i, r in at_once.items()}
     assert starts[0] == [] and starts[12][0] == 0 and starts[12] == sorted(starts[12])
 
 
