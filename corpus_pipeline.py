@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm.byte_bpe import decode_ids, encode_texts
+from cartcast.llm.byte_bpe import encode_texts
 from cartcast.llm.decontamination import find_leaks
-from cartcast.llm.language_id import identify_languages, language_profiles
+from cartcast.llm.language_id import language_finder, language_profiles
 from cartcast.llm.line_dedup import drop_boilerplate
 from cartcast.llm.minhash_dedup import near_duplicates
 from cartcast.llm.queries import rank_file, read_table
@@ -26,11 +26,8 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is near one of the labelled languages: those without a letter or in an unknown script go, and those without an id."""
-    rest = tuple(f"c{i}" for i, c in enumerate(docs.columns) if c != "doc_id")
-    plain = docs.where("doc_id IS NOT NULL").toDF(*("doc_id" if c == "doc_id" else f"c{i}" for i, c in enumerate(docs.columns)))
-    text = f"c{docs.columns.index('text')}"
-    found = identify_languages(plain, language_profiles(docs), text_col=text, carried=rest).where(F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.select(*plain.columns).toDF(*docs.columns)
+    language = language_finder(language_profiles(docs))(F.col("text"))
+    return docs.where("doc_id IS NOT NULL").where(language["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back: doc_id, ids, n_tokens, round_trip."""
-    ranks = rank_file()
-    checked = decode_ids(encode_texts(docs, ranks), ranks).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded"))
+    checked = encode_texts(docs, rank_file(), decoded=True).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded"))
     texts = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("original"))
     return checked.join(texts, "doc_id").select("doc_id", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.col("original")).alias("round_trip"))
 
