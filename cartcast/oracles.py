@@ -60,6 +60,8 @@ ORACLE_SQL: dict[str, str] = {
     "related_items": ops.RELATED_ITEMS,
     "audit_exports": sources.EXPORT_AUDIT,
     "ingest_action_log": sources.CLEAN_LOG,
+    "ingest_live_actions": sources.LIVE_ACTIONS,
+    "live_buyer_alerts": sources.CART_ALERTS,
     "stream_ingest_actions": sources.CLEAN_LOG,
     "ingest_user_profiles": sources.PROFILES,
     "materialize_scope": sources.SCOPED_LOG,

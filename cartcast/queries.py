@@ -61,10 +61,12 @@ from cartcast.sources.actions import (
 )
 from cartcast.sources.actions import materialize_scope as _materialize_scope
 from cartcast.sources.audit import audit_exports as _audit_exports
+from cartcast.sources.live_feed import live_actions, merge_delivery
 from cartcast.sources.profiles import ingest_user_profiles as _ingest_user_profiles
 from cartcast.sources.profiles import profiles_path, read_profiles
 from cartcast.sources.snapshots import read_snapshot, replace_window
 from cartcast.sources.submission import write_submission
+from cartcast.streaming.cart_alerts import read_cart_alerts, start_cart_alerts
 from cartcast.streaming.daily_activity import current_daily_activity, start_daily_activity
 from cartcast.streaming.ingest import read_ingested_log, start_action_ingest
 
@@ -590,6 +592,13 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_live_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live feed with one row per action, however often each was logged."""
+    store = _run_store(spark, data_dir, "live_feed")
+    merge_delivery(spark.read.parquet(f"{data_dir}/live_actions.parquet"), store)
+    return live_actions(spark, store)
+
+
 def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the profile key and write the profile table."""
     out = _run_store(spark, data_dir, "profiles")
@@ -642,3 +651,11 @@ def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_store(spark, data_dir, "daily_stream")
     start_daily_activity(spark, f"{data_dir}/actions_*.parquet", f"{root}/partials", f"{root}/progress").awaitTermination()
     return current_daily_activity(spark, f"{root}/partials")
+
+
+def live_buyer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items left in the cart for a day, found by a stream that is stopped and started again after each monthly export."""
+    root = _run_store(spark, data_dir, "cart_alerts")
+    for path in export_paths(data_dir).values():
+        start_cart_alerts(spark, path, f"{root}/store", f"{root}/progress").awaitTermination()
+    return read_cart_alerts(spark, f"{root}/store")

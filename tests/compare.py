@@ -9,7 +9,7 @@ import os
 import duckdb
 import numpy as np
 
-TABLES = ("actions_2016_02", "actions_2016_03", "actions_2016_04", "users")
+TABLES = ("actions_2016_02", "actions_2016_03", "actions_2016_04", "users", "live_actions")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -29,6 +29,7 @@ ODD_JOBS = [
     "conversion_ratios", "user_day_activity", "lifetime_features", "all_category_features",
     "multi_window_features", "attach_labels", "profile_features", "recode_age", "training_set",
     "top_k_users", "f11_score", "ingest_action_log", "population_coverage", "user_sessions", "purchase_paths", "related_items", "audit_exports",
+    "ingest_live_actions", "live_buyer_alerts",
 ]
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from cartcast.operators.activity import user_day_activity
 from cartcast.sources.actions import export_paths, ingest_action_log
+from cartcast.streaming.cart_alerts import abandoned_carts, read_cart_alerts, start_cart_alerts
 from cartcast.streaming.daily_activity import current_daily_activity, settled_before, start_daily_activity
 from cartcast.streaming.ingest import read_ingested_log, read_ingested_quarantine, start_action_ingest
 from tests.compare import norm
@@ -94,3 +95,25 @@ def test_exports_stored_as_folders_are_streamed_whole(spark, sf_small, scratch_d
     assert _bag(read_ingested_log(spark, log_dir)) == _bag(batch)
     sources = {r["source"] for r in read_ingested_quarantine(spark, q_dir).select("source").distinct().collect()}
     assert sources <= set(export_paths(sf_small))
+
+
+def test_alerts_do_not_depend_on_restarts(spark, sf_small, scratch_dir):
+    paths = list(export_paths(sf_small).values())
+    once, often = (os.path.join(scratch_dir, d) for d in ("once", "often"))
+    start_cart_alerts(spark, f"{sf_small}/actions_*.parquet", f"{once}/store", f"{once}/progress").awaitTermination()
+    written = set()
+    for path in [*paths, paths[-1]]:  # the last start finds nothing new
+        start_cart_alerts(spark, path, f"{often}/store", f"{often}/progress").awaitTermination()
+        now = _bag(read_cart_alerts(spark, f"{often}/store"))
+        assert written <= set(now) and len(now) == len(set(now))
+        written = set(now)
+    assert written and _bag(read_cart_alerts(spark, f"{once}/store")) == sorted(written, key=repr)
+
+
+def test_what_ends_the_wait_for_a_cart(spark):
+    # Made up for the test: one item per case, all carted at noon on the first.
+    noon = datetime(2016, 4, 1, 12)
+    later = {1: [], 2: [(4, 24)], 3: [(4, 23)], 4: [(3, 0)], 5: [(2, 0)], 6: [(2, 5)]}
+    rows = [(7, item, noon + timedelta(hours=h), kind) for item, events in later.items() for kind, h in [(2, 0), *events]]
+    found = abandoned_carts(spark.createDataFrame(rows, "user_id bigint, sku_id bigint, time timestamp_ntz, type int")).collect()
+    assert sorted((r.sku_id, r.cart_time) for r in found) == [(1, noon), (2, noon), (5, noon), (6, noon + timedelta(hours=5))]
