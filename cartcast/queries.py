@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,7 @@ from cartcast.plans import datasets as ds
 from cartcast.plans import items
 from cartcast.plans import jobs
 from cartcast.plans import model as mdl
+from cartcast.plans import nightly
 from cartcast.plans.features import Blocks, user_features
 from cartcast.sources.actions import (
     export_paths,
@@ -485,6 +486,18 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.forecast(train, score, FORECAST_TOP_K, FORECAST_MODEL, DEFAULT, path)
 
 
+FIRST_LIVE_DAY = date(2016, 4, 11)
+
+
+def nightly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users selected at each midnight from 2016-04-12 to 2016-04-16, as the live feed adds day after day to the stored log."""
+    store = _run_store(spark, data_dir, "nightly")
+    nightly.start_log(_log(spark, data_dir), store, FIRST_LIVE_DAY)
+    actions = ingest_live_actions(spark, data_dir).where("usable").checkpoint()
+    nights = [FIRST_LIVE_DAY + timedelta(days=n) for n in range(1, 6)]
+    return nightly.run_nights(spark, store, actions, _profiles(spark, data_dir), nights, FIRST_LIVE_DAY)
+
+
 def backtest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's F11 for the model and for the recent-cart baseline, one row each."""
     train, score = jobs.checkpointed_model_tables(
