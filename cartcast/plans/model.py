@@ -73,16 +73,19 @@ def filled_names(cfg: Config = DEFAULT) -> list[str]:
 
 
 def sentinel_fill(cfg: Config = DEFAULT) -> SQLTransformer:
-    """The stage that adds finite copies of the features: NULL, NaN and +Infinity become sentinels."""
-    exprs = []
-    for n, out in zip(model_feature_names(cfg), filled_names(cfg)):
-        missing = LARGE if n.endswith("_last") else MISSING
-        v = f"CAST({_q(n)} AS DOUBLE)"
-        exprs.append(
-            f"CASE WHEN {v} IS NULL OR isnan({v}) THEN {missing} "
-            f"WHEN {v} = double('inf') THEN {LARGE} ELSE {v} END AS {out}"
-        )
-    return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
+    """The stage that adds finite copies of the features: NULL, NaN and +Infinity become sentinels.
+
+    One function over an array fills them all; an expression for each feature would be more
+    code than Java allows in one method.
+    """
+    names = model_feature_names(cfg)
+    values = ", ".join(f"CAST({_q(n)} AS DOUBLE)" for n in names)
+    missing = ", ".join(f"double({LARGE if n.endswith('_last') else MISSING})" for n in names)
+    fill = f"(v, missing) -> CASE WHEN v IS NULL OR isnan(v) THEN missing WHEN v = double('inf') THEN double({LARGE}) ELSE v END"
+    copies = ", ".join(f"filled[{i}] AS {out}" for i, out in enumerate(filled_names(cfg)))
+    return SQLTransformer(
+        statement=f"SELECT * EXCEPT (filled), {copies} FROM (SELECT *, zip_with(array({values}), array({missing}), {fill}) AS filled FROM __THIS__)"
+    )
 
 
 #: Training rows that one task of a fit holds, and the least number of tasks.

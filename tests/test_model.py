@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.config import Config, ModelParams
+from cartcast.config import Config, ModelParams, feature_type, model_feature_names
 from cartcast.plans import datasets as ds
 from cartcast.plans.jobs import backtest
 from cartcast.plans.model import SingleClassError, class_weights, score_users, train_propensity_model
@@ -80,3 +80,22 @@ def test_single_class_is_rejected(spark):
     train = spark.createDataFrame([(1, 0), (2, 0)], "user_id bigint, label int")
     with pytest.raises(SingleClassError):
         class_weights(train)
+
+
+def test_fits_agree_on_reordered_rows(spark, scratch_dir):
+    """Made-up features: small numbers, some of them missing or infinite; the label follows two of them."""
+    columns = []
+    for i, name in enumerate(model_feature_names()):
+        number, kind = f"nullif(pmod(xxhash64(user_id, {i}), 40), 0)", feature_type(name)
+        value = f"if({number} = 1, double('inf'), {number} / 4)" if kind == "double" else number
+        columns.append(f"CAST({value} AS {kind}) AS `{name}`")
+    label = "CAST(pmod(xxhash64(user_id, 0), 40) + pmod(xxhash64(user_id, 7), 40) > 60 AS INT) AS label"
+    spark.range(20_000).toDF("user_id").selectExpr("user_id", *columns, label).write.parquet(f"{scratch_dir}/rows")
+    rows = spark.read.parquet(f"{scratch_dir}/rows")
+    rows.repartition(7, F.xxhash64("user_id")).sortWithinPartitions(F.desc("user_id")).write.parquet(f"{scratch_dir}/reordered")
+    trees = []
+    for folder in ("rows", "reordered"):
+        model = train_propensity_model(spark.read.parquet(f"{scratch_dir}/{folder}"), ModelParams(max_iter=3)).stages[-1]
+        assert model.totalNumNodes > 3
+        trees.append(model.toDebugString.split("\n", 1)[1])  # the first line names the fit
+    assert trees[0] == trees[1]
