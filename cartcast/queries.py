@@ -424,7 +424,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forecast's model, save it under the workspace and report its feature importances."""
     model = mdl.train_propensity_model(training_table(spark, data_dir, T), FORECAST_MODEL)
-    path = ds.table_store(spark, data_dir, "models/forecast")
+    path = _run_store(spark, data_dir, "models/forecast")
     model.write().overwrite().save(path)
     rows = [(i, n, float(v)) for i, (n, v) in enumerate(mdl.feature_importances(model))]
     return spark.createDataFrame(rows, "position int, feature string, importance double").withColumn(
@@ -466,7 +466,7 @@ def f11_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's 1,000 users at the forecast cutoff, written as a submission CSV."""
     rows = submission_rows(_baseline_top(spark, data_dir, FORECAST_CUTOFF, FORECAST_TOP_K))
-    path = ds.table_store(spark, data_dir, "submissions/baseline")
+    path = _run_store(spark, data_dir, "submissions/baseline")
     write_submission(rows, path)
     return spark.read.schema("user_id bigint, sku_id bigint").option("header", True).csv(path)
 
@@ -482,7 +482,7 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train at 2016-04-11, score at 2016-04-16 and submit the 1,000 likeliest buyers as CSV."""
     train, score = _run_tables(spark, data_dir, T, FORECAST_CUTOFF)
-    path = ds.table_store(spark, data_dir, "submissions/forecast")
+    path = _run_store(spark, data_dir, "submissions/forecast")
     return jobs.forecast(train, score, FORECAST_TOP_K, FORECAST_MODEL, DEFAULT, path)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,13 +38,13 @@ def test_score_users_gives_one_probability_per_scoring_user(spark, sf_small, sco
 
 
 def test_forecast_submits_the_top_users_as_csv(spark, sf_small, scoring_users):
-    rows = queries.forecast(spark, sf_small).collect()
+    submitted = queries.forecast(spark, sf_small)
+    rows = submitted.collect()
     assert len(rows) == min(1000, len(scoring_users))
     assert {r["user_id"] for r in rows} <= scoring_users
     assert {r["sku_id"] for r in rows} == {-1}
-    path = queries.ds.table_store(spark, sf_small, "submissions/forecast")
-    part = [f for f in os.listdir(path) if f.endswith(".csv")]
-    with open(os.path.join(path, part[0])) as fh:
+    (path,) = submitted.inputFiles()  # of this run alone
+    with open(path.removeprefix("file://")) as fh:
         assert fh.readline().strip() == "user_id,sku_id"
 
 
