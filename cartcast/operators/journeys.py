@@ -17,31 +17,27 @@ def user_sessions(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, cfg: C
     """Every user's visits; more than `gap_minutes` without an action end one.
 
     One row per user and visit with its first and last time, actions (repeated rows each
-    count), those in scope, distinct items, cart adds and purchases. A user's rows are
-    ordered hour by hour, and each hour learns from the hours before it when the user was
-    last seen and how many visits had begun, so the busiest account is spread over tasks.
+    count), those in scope, distinct items, cart adds and purchases. Time is cut into slots
+    as long as the gap. No visit can end inside a slot, so actions are first summed by slot,
+    and only the slots are put in order; this keeps the busiest account small.
     """
-    seconds = log.groupBy("user_id", "time").agg(F.lit(1).alias("one")).withColumn("hour", F.date_trunc("hour", F.col("time")).cast("timestamp_ntz"))
-    in_hour = Window.partitionBy("user_id", "hour").orderBy("time")
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    seen = seconds.select("user_id", "hour", "time", F.lag("time").over(in_hour).alias("before"))
-    seen = seen.withColumn("begins", (F.col("time") > F.col("before") + gap).cast("int"))  # NULL for the first of the hour
-    hours = seen.groupBy("user_id", "hour").agg(F.min("time").alias("first"), F.max("time").alias("last"), F.coalesce(F.sum("begins"), F.lit(0)).alias("later"))
-    by_user = Window.partitionBy("user_id").orderBy("hour")
-    hours = hours.withColumn("opens", F.coalesce(F.col("first") > F.lag("last").over(by_user) + gap, F.lit(True)).cast("int"))
-    visits = F.sum(F.col("opens") + F.col("later")).over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hours = hours.select("user_id", "hour", (visits - F.col("later")).alias("visit"))
-    within = F.sum(F.coalesce("begins", F.lit(0))).over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = seen.withColumn("within", within).join(hours, ["user_id", "hour"]).select("user_id", "time", (F.col("visit") + F.col("within")).alias("visit"))
-
-    counts = log.groupBy("user_id", "time", "sku_id").agg(
-        F.count("*").alias("actions"), F.count_if(F.col("cate") == cfg.scope_category).alias("scope_actions"),
+    slot = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'0001-01-01', time) div {max(1, gap_minutes * 60)}").alias("slot")
+    slots = log.groupBy("user_id", slot).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("actions"), F.count_if(F.col("cate") == cfg.scope_category).alias("scope_actions"),
         F.count_if(F.col("type") == CART).alias("carts"), F.count_if(F.col("type") == cfg.purchase_type).alias("purchases"),
     )
+    by_user = Window.partitionBy("user_id").orderBy("slot")
+    opens = F.coalesce(F.col("first") > F.lag("last").over(by_user) + F.expr(f"INTERVAL {gap_minutes} MINUTES"), F.lit(True))
+    start = F.max(F.when(F.col("opens"), F.col("first"))).over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    slots = slots.withColumn("opens", opens).withColumn("session_start", start)
     sums = [F.sum(c).alias(c) for c in ("actions", "scope_actions", "carts", "purchases")]
-    items = counts.join(numbered, ["user_id", "time"]).groupBy("user_id", "visit", "sku_id").agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"), *sums)
-    sessions = items.groupBy("user_id", "visit").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.count("sku_id").alias("items"), *sums)
-    return sessions.select("user_id", "session_start", "session_end", "actions", "scope_actions", "items", "carts", "purchases")
+    sessions = slots.groupBy("user_id", "session_start").agg(F.max("last").alias("session_end"), *sums)
+
+    touched = log.where("sku_id IS NOT NULL").select("user_id", slot, "sku_id").join(slots.select("user_id", "slot", "session_start"), ["user_id", "slot"])
+    items = touched.select("user_id", "session_start", "sku_id").distinct().groupBy("user_id", "session_start").agg(F.count("*").alias("items"))
+    return sessions.join(items, ["user_id", "session_start"], "left").select(
+        "user_id", "session_start", "session_end", "actions", "scope_actions", F.coalesce("items", F.lit(0)).alias("items"), "carts", "purchases"
+    )
 
 
 def purchase_paths(log: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
