@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartcast.sources.actions import ACTION_COLUMNS, SchemaMismatchError, whole_number_id, with_event_date
+from cartcast.sources.actions import ACTION_COLUMNS, CLEAN_LOG_SCHEMA, SchemaMismatchError, whole_number_id, with_event_date
 
 _BAD = "_bad_line"
 _KINDS = {"sku_id": "bigint", "time": "timestamp_ntz", "type": "int", "cate": "int"}
@@ -31,7 +31,8 @@ def read_csv_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
         raise SchemaMismatchError(f"{source}: missing columns {missing}")
     schema = ", ".join(f"`{name}` string" for name in [*names, _BAD])
     fields = F.from_csv("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD})
-    texts = lines.where(F.col("value") != first["value"]).select(F.col("value").alias("line"), fields.alias("f")).select("line", "f.*")
+    # As a generator the parser runs once for each line, however often its fields are used below.
+    texts = lines.where(F.col("value") != first["value"]).select(F.col("value").alias("line"), F.inline(F.array(fields)))
     values = {"user_id": whole_number_id(F.col("user_id"), T.StringType())} | {c: F.col(c).try_cast(kind) for c, kind in _KINDS.items()}
     sound = F.col(_BAD).isNull()
     for c in ("sku_id", "type", "cate"):
@@ -45,9 +46,16 @@ def load_csv_exports(spark: SparkSession, paths: Mapping[str, str], log_dir: str
     """Write the accepted lines as the clean log and the others, with their text, as the quarantine.
 
     The log is partitioned by event date like that of `ingest_action_log`, so every job can
-    read either. Returns one row per data line of all exports, repeated lines included.
+    read either; it also names each row's export. Returns one row per data line of all exports,
+    repeated lines included, from the two tables, so no line is parsed for it again.
     """
     rows = reduce(DataFrame.unionByName, (read_csv_lines(spark, path, name) for name, path in paths.items()))
-    with_event_date(rows.where("NOT rejected").select(*ACTION_COLUMNS)).write.mode("overwrite").partitionBy("event_date").parquet(log_dir)
+    accepted = with_event_date(rows.where("NOT rejected").select("source", *ACTION_COLUMNS))
+    accepted.write.mode("overwrite").partitionBy("event_date").parquet(log_dir)
     rows.where("rejected").drop("rejected").write.mode("overwrite").parquet(quarantine_dir)
-    return rows.drop("line")
+    columns = f"source string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in CLEAN_LOG_SCHEMA)}"
+    stored = (
+        spark.read.schema(columns).parquet(path).select("source", *ACTION_COLUMNS, F.lit(rejected).alias("rejected"))
+        for path, rejected in ((log_dir, False), (quarantine_dir, True))
+    )
+    return reduce(DataFrame.unionByName, stored)

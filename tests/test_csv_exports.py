@@ -37,3 +37,11 @@ def test_an_export_without_a_column_or_header_is_refused(spark, scratch_dir):
         write(f"{scratch_dir}/{i}", "a", lines)
         with pytest.raises(SchemaMismatchError):
             load_csv_exports(spark, {"feb": f"{scratch_dir}/{i}"}, f"{scratch_dir}/log", f"{scratch_dir}/bad")
+
+
+def test_the_result_comes_from_the_stored_tables(spark, scratch_dir):
+    write(f"{scratch_dir}/feb", "a", ["user_id,sku_id,time,type,cate", *GOOD, *BAD])
+    rows = load_csv_exports(spark, {"feb": f"{scratch_dir}/feb"}, f"{scratch_dir}/log", f"{scratch_dir}/bad")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "from_csv" not in plan and "FileScan text" not in plan
+    assert rows.where("source = 'feb'").count() == len(GOOD) + len(BAD)
