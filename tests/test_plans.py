@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from cartcast.plans.features import user_features
+from cartcast.plans.features import user_features, user_features_at
 from cartcast.sources.actions import load_action_log
 
 
@@ -25,3 +25,12 @@ def test_time_window_reaches_the_scan(spark, sf_small):
     plan = _plan(user_features(log, datetime(2016, 4, 11)))
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time," in plan
     assert "ReadSchema: struct<user_id:" in plan
+
+
+def test_aggregations_of_many_cutoffs_are_compiled(spark, golden_log):
+    cutoffs = [datetime(2016, 4, 11) - timedelta(days=5 * i) for i in range(4)]
+    feats = user_features_at(golden_log, cutoffs)
+    feats.collect()
+    final = _plan(feats).split("== Initial Plan ==")[0]
+    aggregates = [line for line in final.splitlines() if " HashAggregate(" in line]
+    assert aggregates and all("*(" in line for line in aggregates)
