@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from cartcast.plans import features
 from cartcast.plans.features import user_features, user_features_at
 from cartcast.sources.actions import load_action_log
 
@@ -34,3 +35,9 @@ def test_aggregations_of_many_cutoffs_are_compiled(spark, golden_log):
     final = _plan(feats).split("== Initial Plan ==")[0]
     aggregates = [line for line in final.splitlines() if " HashAggregate(" in line]
     assert aggregates and all("*(" in line for line in aggregates)
+
+
+def test_tasks_follow_the_size_of_the_log(spark, golden_log, monkeypatch):
+    monkeypatch.setattr(features, "EVENTS_PER_TASK", 2)
+    plan = _plan(user_features(golden_log, datetime(2016, 4, 11)))
+    assert ", 6), REPARTITION_BY_NUM" in plan  # for the 12 events before the cutoff
