@@ -4,9 +4,9 @@ The library never changes a caller's session.  These are the settings a
 deployment should apply when it builds its SparkSession (or in
 spark-defaults.conf):
 
-* `spark.sql.codegen.maxFields`: the per-user feature aggregation produces
-  about 200 columns, above Spark's default limit of 100 fields for whole-stage
-  code generation; raising it keeps that aggregation compiled.
+* `spark.sql.codegen.maxFields`: the model tables have about 200 columns, above
+  Spark's default limit of 100 fields for whole-stage code generation; raising
+  it keeps the steps that read them compiled.
 * adaptive execution with skew-join handling and partition coalescing: the
   shuffles are keyed by user, and one account can hold a large share of events.
 * `spark.sql.session.timeZone`: event times carry no zone and the jobs use
