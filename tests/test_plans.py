@@ -41,3 +41,14 @@ def test_tasks_follow_the_size_of_the_log(spark, golden_log, monkeypatch):
     monkeypatch.setattr(features, "EVENTS_PER_TASK", 2)
     plan = _plan(user_features(golden_log, datetime(2016, 4, 11)))
     assert ", 6), REPARTITION_BY_NUM" in plan  # for the 12 events before the cutoff
+
+
+def test_events_are_dealt_before_they_are_counted(spark, golden_log, monkeypatch):
+    """Counts made while reading, or in the session's own partitions, would take memory that grows with the log."""
+    monkeypatch.setattr(features, "EVENTS_PER_TASK", 4)
+    cutoffs = [datetime(2016, 4, 11), datetime(2016, 4, 6)]
+    plan = _plan(user_features_at(golden_log, cutoffs)).split("== Initial Plan ==")[0]
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(exchanges) == 2 and all("REPARTITION_BY_NUM" in line for line in exchanges)
+    assert ", 3), REPARTITION_BY_NUM" in exchanges[1]  # for 12 events; the last line is the first step
+    assert "HashAggregate" not in plan[plan.index(exchanges[1]):]
