@@ -14,9 +14,11 @@ the question. So one frequent word or pair costs no more than a rare one.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +35,11 @@ _NEVER = -999
 
 
 class GroupTokens(NamedTuple):
-    """The tokens of a group of texts: the text and the word and pair of each, as places in the sorted fingerprints."""
+    """The tokens of a group of texts: the text of each, and the fingerprints of its word and of its pair with the word before."""
 
     text: np.ndarray
-    keys: np.ndarray
     word: np.ndarray
     pair: np.ndarray
-    context: np.ndarray
 
     @staticmethod
     def read(texts: pa.ChunkedArray) -> GroupTokens:
@@ -53,27 +53,61 @@ class GroupTokens(NamedTuple):
             first += len(part)
         text, token = np.concatenate(rows), np.concatenate(words)
         before = np.concatenate(([_END], token[:-1]))  # an end stands before the first word of each text
-        word = token & ~np.uint64(1)  # fingerprints of words are even, those of pairs odd
         pair = mixed(before * np.uint64(0x9E3779B97F4A7C15) + token) | np.uint64(1)
-        keys, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
-        context = np.concatenate((np.searchsorted(keys, [_END & ~np.uint64(1)]), at[: len(token) - 1]))
-        return GroupTokens(text, keys, at[: len(token)], at[len(token) :], context[: len(token)])
+        return GroupTokens(text, token & ~np.uint64(1), pair)  # fingerprints of words are even, those of pairs odd
+
+    def counted(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct fingerprints of all tokens in order, and how often the `chosen` tokens have each."""
+        keys, _ = _runs(np.concatenate([self.word, self.pair]))
+        own, n = _runs(np.concatenate([self.word[chosen], self.pair[chosen]]))
+        counts = np.zeros(len(keys), np.uint32)
+        counts[np.searchsorted(keys, own)] = n
+        return keys, counts
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the word and the pair of each token stand among the distinct fingerprints in order."""
+        codes, keys = pd.factorize(np.concatenate([self.word, self.pair]))
+        order = np.argsort(keys)
+        ranks = np.empty(len(keys), np.int64)
+        ranks[order] = np.arange(len(keys))
+        word, pair = np.split(ranks[codes], 2)
+        return word, pair
 
     def own(self, places: np.ndarray) -> np.ndarray:
         """How often the text of each token has the word or pair at its place."""
-        _, at, n = np.unique(self.text * len(self.keys) + places, return_inverse=True, return_counts=True)
+        _, at, n = np.unique(self.text * (int(places.max(initial=0)) + 1) + places, return_inverse=True, return_counts=True)
         return n[at]
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
+    return values[starts], np.diff(starts, append=len(values))
+
+
+def _before(counts: np.ndarray) -> np.ndarray:
+    """For each token of a group the count of the word before it; before a text's first word stands an end, as after its last."""
+    return np.roll(counts, 1)
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """64-bit integers with equal bytes of all side by side, which compresses well."""
+    return zlib.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def unsqueezed(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def packed(keys: np.ndarray) -> bytes:
-    """Sorted integers as the steps between them, equal bytes of all steps side by side, which compresses well."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    return zlib.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+    """Sorted fingerprints as the steps between them."""
+    return squeezed(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(unsqueezed(data, np.uint64), dtype=np.uint64)
 
 
 def learn_weights(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -93,7 +127,7 @@ def _bucket(context: np.ndarray) -> np.ndarray:
 def _totals(answers: pa.Table) -> np.ndarray:
     """The counts of a group's fingerprints, put together from the answers of all ranges."""
     parts = sorted(zip(answers.column("range").to_pylist(), answers.column("counts").to_pylist(), strict=True))
-    return np.frombuffer(b"".join(zlib.decompress(counts) for _, counts in parts), np.int64)
+    return np.concatenate([unsqueezed(counts, np.int64) for _, counts in parts])
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,16 +146,15 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     groups = size // GROUP_BYTES + 1
     ranges = 1 << int(groups).bit_length()
 
-    texts = packed_texts(texts)  # they cross the network three times
+    texts = packed_texts(texts)  # they cross the network
     limits = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
     grouped = texts.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
 
     def ask(table: pa.Table) -> pa.Table:
         tokens = GroupTokens.read(table.column("text"))
-        train = np.asarray(table.column("train"))[tokens.text]
-        counts = sum(np.bincount(places[train], minlength=len(tokens.keys)) for places in (tokens.word, tokens.pair)).astype(np.uint32)
-        cuts = [0, *np.searchsorted(tokens.keys, limits).tolist(), len(tokens.keys)]
-        parts = [(k, packed(tokens.keys[a:b]), zlib.compress(counts[a:b].tobytes(), 1)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+        keys, counts = tokens.counted(np.asarray(table.column("train"))[tokens.text])
+        cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+        parts = [(k, packed(keys[a:b]), zlib.compress(counts[a:b].tobytes(), 1)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
         own, keys, counts = zip(*parts, strict=True)
         return pa.table({"group": pa.array([table.column("group")[0].as_py()] * ranges, pa.int64()), "range": pa.array(own, pa.int32()), "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
@@ -131,45 +164,59 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         counts = np.frombuffer(b"".join(map(zlib.decompress, table.column("counts").to_pylist())), np.uint32)
         total = np.bincount(at, weights=counts, minlength=len(keys)).astype(np.int64)
         words = total[(keys & np.uint64(1)) == 0]
-        answers = [zlib.compress(part.tobytes(), 1) for part in np.split(total[at], np.cumsum([len(k) for k in asked])[:-1])]
-        sums = np.array([words.sum(), (words > 0).sum()], np.int64).tobytes()  # tokens and distinct words, as group -1
-        own = table.column("range")[0].as_py()
-        return pa.table({"group": pa.array([*table.column("group").to_pylist(), -1], pa.int64()), "range": pa.array([own] * (len(asked) + 1), pa.int32()), "counts": pa.array([*answers, sums], pa.binary())})
+        answers = [squeezed(part) for part in np.split(total[at], np.cumsum([len(k) for k in asked])[:-1])]
+        same = lambda value: np.full(len(asked), value, np.int64)
+        return pa.table({"group": table.column("group"), "range": table.column("range"), "counts": pa.array(answers, pa.binary()), "n_train": same(words.sum()), "n_words": same((words > 0).sum())})
 
     asked = grouped.groupBy("group").applyInArrow(ask, "group long, range int, keys binary, counts binary")
-    answers = asked.groupBy("range").applyInArrow(answer, "group long, range int, counts binary").checkpoint()
-    sums = [np.frombuffer(row.counts, np.int64) for row in answers.where("group = -1").select("counts").collect()]
-    n_train, n_words = (int(x) for x in np.sum(sums, axis=0)) if sums else (0, 0)
+    answers = asked.groupBy("range").applyInArrow(answer, "group long, range int, counts binary, n_train long, n_words long")
+
+    def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """One row for the group: its ids, the tokens of each text, the counts of each token's word and pair, and `cells`.
 
-    def held_out(table: pa.Table, answers: pa.Table) -> pa.Table:
-        """Numbers of training tokens by context frequency and by both estimates, without the counts of their own text."""
+        These are numbers of training tokens by context frequency and by both estimates, without
+        the counts of their own text. All training tokens and their distinct words are counted too.
+        """
         tokens, total = GroupTokens.read(table.column("text")), _totals(answers)
-        pair, word = (total[places] - tokens.own(places) for places in (tokens.pair, tokens.word))
-        context = total[tokens.context] - tokens.own(tokens.context)
+        n_train, n_words = (sum(answers.column(c).to_pylist()) for c in ("n_train", "n_words"))  # every range answers every group
+        places = tokens.places()
+        words, pairs = (total[at] for at in places)
+        own_words, own_pairs = (tokens.own(at) for at in places)
+        train = np.asarray(table.column("train"))[tokens.text]
+        word, pair, context = ((all_texts - own)[train] for all_texts, own in ((words, own_words), (pairs, own_pairs), (_before(words), _before(own_words))))
         with np.errstate(divide="ignore"):
             estimates = [np.log10(np.maximum(x, 0) / np.maximum(of, 1)) for x, of in ((pair, context), (word, n_train))]
         pair, word = (np.where(np.isfinite(e), np.round(_STEPS * e), _NEVER).astype(np.int64) for e in estimates)
-        cells = (_bucket(context) * 1000 - pair) * 1000 - word  # one number for all three, as no estimate is above 1
-        cells, n = np.unique(cells[np.asarray(table.column("train"))[tokens.text]], return_counts=True)
-        return pa.table({"bucket": cells // 1_000_000, "pair": -(cells // 1000 % 1000), "word": -(cells % 1000), "n": n})
-
-    answered = grouped.groupBy("group").cogroup(answers.where("group >= 0").groupBy("group"))
+        cells, n = _runs((_bucket(context) * 1000 - pair) * 1000 - word)  # one number for all three, as no estimate is above 1
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        ids = table.column("id").combine_chunks()
+        lengths = np.bincount(tokens.text, minlength=len(table))
+        seen = pa.StructArray.from_arrays([pa.array(cells, pa.int64()), pa.array(n, pa.int64())], ["cell", "n"])
+        return pa.table({"ids": one(ids), "lengths": one(pa.array(lengths, pa.int64())), "words": [squeezed(words)], "pairs": [squeezed(pairs)], "cells": one(seen), "n_train": [n_train], "n_words": [n_words]})
+
+    found = grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        look_up, f"ids array<{kind}>, lengths array<long>, words binary, pairs binary, cells array<struct<cell: long, n: long>>, n_train long, n_words long"
+    ).checkpoint()
+    n_train, n_words = (n or 0 for n in found.agg(F.max("n_train"), F.max("n_words")).first())
     even = 1 / (n_words + 1)
     weights = np.tile([0.3, 0.6, 0.1] if n_train else [0.0, 0.0, 1.0], (64, 1))
     if n_train:
-        cells = answered.applyInArrow(held_out, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+        cells = found.select(F.inline("cells")).groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
+        cells = cells.assign(bucket=cells["cell"] // 1_000_000, pair=-(cells["cell"] // 1000 % 1000), word=-(cells["cell"] % 1000))
         for bucket, seen in cells.groupby("bucket"):
             estimates = [np.where(seen[c] == _NEVER, 0.0, 10.0 ** (seen[c] / _STEPS)) for c in ("pair", "word")]
             weights[bucket] = learn_weights(np.column_stack([*estimates, np.full(len(seen), even)]), seen["n"].to_numpy(float))
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, total = GroupTokens.read(table.column("text")), _totals(answers)
-        word, context = total[tokens.word], total[tokens.context]
-        estimates = np.column_stack([total[tokens.pair] / np.maximum(context, 1), word / max(n_train, 1), np.full(len(word), even)])
-        model = np.log10((estimates * weights[_bucket(context)]).sum(axis=1))
-        summed = lambda values: np.bincount(tokens.text, weights=values, minlength=len(table))
-        n_tokens, n_known = summed(None).astype(np.int64), summed(word > 0).astype(np.int64)
-        base = summed(np.log10((word + 1) / (n_train + n_words + 1)))
-        return pa.table({"id": table.column("id"), "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(table), n_train), "base_score": base, "score": summed(model)})
-
-    return answered.applyInArrow(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+            ids, lengths = (group.column(c).flatten() for c in ("ids", "lengths"))
+            word, pair = (unsqueezed(group.column(c)[0].as_py(), np.int64) for c in ("words", "pairs"))
+            context, text = _before(word), np.repeat(np.arange(len(ids)), lengths)
+            estimates = np.column_stack([pair / np.maximum(context, 1), word / max(n_train, 1), np.full(len(word), even)])
+            model = np.log10((estimates * weights[_bucket(context)]).sum(axis=1))
+            summed = lambda values: np.bincount(text, weights=values, minlength=len(ids))
+            base = summed(np.log10((word + 1) / (n_train + n_words + 1)))
+            yield pa.record_batch({"id": ids, "n_tokens": lengths, "n_known": summed(word > 0).astype(np.int64), "train_tokens": np.full(len(ids), n_train), "base_score": base, "score": summed(model)})
+
+    columns = f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return found.select("ids", "lengths", "words", "pairs").mapInArrow(score, columns).withColumnRenamed("id", id_col)

@@ -233,6 +233,11 @@ def test_scores_do_not_depend_on_how_texts_are_grouped(spark, monkeypatch):
     assert {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 4 != 0).collect()} == pytest.approx(whole)
 
 
+def test_texts_are_read_once_to_look_counts_up(docs):
+    plan = score_texts(docs, F.col("doc_id") % 4 != 0)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "CoGroup" not in plan  # scores come from the counts that were looked up before
+
+
 def test_empty_tables(docs):
     path, none = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), docs.limit(0)
     for out in (encode_texts(none, path), near_duplicates(none), remove_repeated_spans(none), drop_boilerplate(none), score_texts(none, F.lit(True)), identify_languages(none, language_profiles(none))):
