@@ -1,7 +1,8 @@
 """The forecast as a nightly job, over a stored log that grows by each day's live actions.
 
-A store is a folder with three parts: `log`, the date-partitioned action log; `selections`, the
-users selected each night; and `submissions`, one CSV file for each night. Running a night again
+A store is a folder with four parts: `log`, the date-partitioned action log; `counts`, the daily
+counts of that log, from which each night builds its features without reading the log again;
+`selections`, the users selected each night; and `submissions`, one CSV file for each night. Running a night again
 replaces its own part of each and leaves the other nights as they are.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from cartcast.config import DEFAULT, FORECAST_MODEL, FORECAST_TOP_K, Config, ModelParams
 from cartcast.functions.time import in_window, ts
 from cartcast.operators.selection import submission_rows, top_k_users
+from cartcast.plans.features import counts_to_keep, kept_counts_schema, tasks_for
 from cartcast.plans.jobs import checkpointed_model_tables, fit_and_score
 from cartcast.plans.model import SingleClassError
 from cartcast.sources.actions import ACTION_COLUMNS, read_clean_log, with_event_date
@@ -29,13 +31,18 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time())
 
 
-def start_log(log: DataFrame, store: str, until: date) -> None:
+def start_log(log: DataFrame, store: str, until: date, cfg: Config = DEFAULT) -> None:
     """Store the actions before the day `until`, once; the nights add the later ones."""
     before = log.select(*ACTION_COLUMNS).where(F.col("time") < ts(_midnight(until)))
     with_event_date(before).write.mode("overwrite").partitionBy("event_date").parquet(f"{store}/log")
+    stored = read_clean_log(log.sparkSession, f"{store}/log")
+    tasks = tasks_for(stored.count())
+    # A day's counts are written by few tasks, so that they lie in few files.
+    share = F.pmod("user_id", F.lit(-(-tasks // 32)))
+    counts_to_keep(stored, cfg).repartition(tasks, "day", share).write.mode("overwrite").partitionBy("day").parquet(f"{store}/counts")
 
 
-def add_days(actions: DataFrame, store: str, first: date, end: date) -> None:
+def add_days(actions: DataFrame, store: str, first: date, end: date, cfg: Config = DEFAULT) -> None:
     """Add the actions of the days from `first` up to `end`, which is left out, to the stored log.
 
     A day that the log has already is replaced, so adding it again changes nothing. Actions
@@ -45,6 +52,8 @@ def add_days(actions: DataFrame, store: str, first: date, end: date) -> None:
         day = first + timedelta(days=later)
         of_day = actions.where("user_id IS NOT NULL").where(in_window("time", _midnight(day), _midnight(day + timedelta(days=1))))
         replace_window(of_day.select(*ACTION_COLUMNS), f"{store}/log", "event_date", day.isoformat())
+        added = read_clean_log(actions.sparkSession, f"{store}/log").where(F.col("event_date") == F.lit(day))
+        replace_window(counts_to_keep(added, cfg), f"{store}/counts", "day", day.isoformat())
 
 
 def forecast_night(
@@ -57,8 +66,8 @@ def forecast_night(
     selects nobody.
     """
     at = _midnight(night)
-    log = read_clean_log(spark, f"{store}/log")
-    train, score = checkpointed_model_tables(log, profiles, at - timedelta(days=cfg.horizon_days), at, cfg)
+    counts = read_snapshot(spark, f"{store}/counts", kept_counts_schema(cfg))
+    train, score = checkpointed_model_tables(counts, profiles, at - timedelta(days=cfg.horizon_days), at, cfg)
     try:
         _, scores = fit_and_score(train, score, params, cfg)
     except SingleClassError:
@@ -98,7 +107,7 @@ def run_nights(
     gives the same selections as running them together.
     """
     for night in sorted(set(nights)):
-        add_days(actions, store, first_new_day, night)
+        add_days(actions, store, first_new_day, night, cfg)
         forecast_night(spark, store, profiles, night, k, params, cfg)
         first_new_day = max(first_new_day, night)
     return nightly_selections(spark, store)

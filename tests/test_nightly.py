@@ -7,10 +7,13 @@ import glob
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartcast import queries
 from cartcast.config import FORECAST_MODEL
+from cartcast.plans import nightly
+from cartcast.plans.features import counts_to_keep, user_features_at
 from cartcast.plans.nightly import forecast_night, nightly_selections, run_nights, start_log
 from cartcast.sources.actions import load_action_log, read_clean_log
 from cartcast.sources.profiles import profiles_path, read_profiles
@@ -44,6 +47,20 @@ def test_nights_depend_on_their_past_alone(spark, sf_small, scratch_dir):
     assert sorted(run_nights(spark, single, log, profiles, [SECOND], FIRST, 50, QUICK).collect()) == sorted(both)
 
 
+def test_a_night_does_not_read_the_log_again(spark, golden_log, golden_profiles, scratch_dir, monkeypatch):
+    start_log(golden_log, scratch_dir, FIRST)
+    monkeypatch.setattr(nightly, "read_clean_log", lambda *_: pytest.fail("the log was read"))
+    forecast_night(spark, scratch_dir, golden_profiles, FIRST, 50, QUICK)
+    assert nightly_selections(spark, scratch_dir).count() > 0
+
+
+def test_kept_counts_give_the_features_of_the_log(golden_log):
+    cutoffs = [datetime(2016, 4, 11), datetime(2016, 4, 9), datetime(2016, 2, 3)]
+    kept = user_features_at(counts_to_keep(golden_log), cutoffs)
+    expected = user_features_at(golden_log, cutoffs)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_a_night_without_both_labels_selects_nobody(spark, golden_log, golden_profiles, scratch_dir):
     start_log(golden_log.where("type != 4"), scratch_dir, NEW)
     rows = run_nights(spark, scratch_dir, golden_log.where("type != 4"), golden_profiles, [FIRST], NEW)
